@@ -59,8 +59,31 @@ def valid_intervals(intervals: DataFrame) -> DataFrame:
 
 
 def points_from_lines(track_lines: DataFrame) -> DataFrame:
-    """Track lines straight to valid points."""
-    return valid_points(scan_points(track_lines))
+    """Track lines straight to valid points, with each field parsed as few times as possible.
+
+    Equal to ``valid_points(scan_points(lines))``.  ``abs(x) <= bound`` alone
+    rejects NULL (not a number), NaN and out-of-range values, and a parsed
+    instant implies present, valid date and time text, so the filter needs
+    one parse of each field besides the projection's.
+    """
+    lat = parse_number(F.col("latitude"))
+    lon = parse_number(F.col("longitude"))
+    user_id, trajectory_id = track_path_ids(F.col("path"))
+    instant = parse_timestamp(F.col("date_text"), F.col("time_text"))
+    return track_lines.where(
+        is_track_file(F.col("path"))
+        & (F.abs(lat) <= 90.0)
+        & (F.abs(lon) <= 180.0)
+        & instant.isNotNull()
+        & (user_id != "")
+    ).select(
+        user_id.alias("user_id"),
+        trajectory_id.alias("trajectory_id"),
+        parse_date(F.col("date_text")).alias("date"),
+        instant.alias("datetime"),
+        lat.alias("latitude"),
+        lon.alias("longitude"),
+    )
 
 
 def intervals_from_lines(label_lines: DataFrame) -> DataFrame:

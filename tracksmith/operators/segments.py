@@ -55,7 +55,7 @@ def consecutive_pairs(
     """
     distinct = points.select(*keys, *extra, *_ORDER).distinct()
     binned = distinct.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds))
-    linked = lead_across_bins(binned, keys, "_bin", _ORDER, (), "_next")
+    linked = lead_across_bins(binned, keys, "_bin", _ORDER, None, "_next")
     pairs = linked.where(F.col("_next").isNotNull()).select(
         *keys,
         "_bin",
@@ -170,7 +170,7 @@ def tracking_gaps(points: DataFrame, min_gap_seconds: int = 300, bin_seconds: in
     """Stretches of more than ``min_gap_seconds`` without a fix inside one trajectory file."""
     instants = points.select("user_id", "trajectory_id", "datetime").distinct()
     binned = instants.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds))
-    linked = lead_across_bins(binned, ["user_id", "trajectory_id"], "_bin", ["datetime"], (), "_next")
+    linked = lead_across_bins(binned, ["user_id", "trajectory_id"], "_bin", ["datetime"], None, "_next")
     gaps = linked.where(F.col("_next").isNotNull()).select(
         "user_id",
         "trajectory_id",

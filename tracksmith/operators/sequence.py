@@ -24,26 +24,42 @@ def lead_across_bins(
     keys: Sequence[str],
     bin_col: str,
     order_cols: Sequence[str],
-    carry_cols: Sequence[str] = (),
+    carry_cols: Sequence[str] | None = None,
     out: str = "_next",
 ) -> DataFrame:
     """Add ``out``: a struct of ``order_cols`` and ``carry_cols`` of the next row within ``keys``.
 
     Rows are ordered by ``order_cols``; ``bin_col`` must never decrease along
     that order within a key (a time bin of the leading timestamp does).  The
-    last row of a key gets NULL.
+    last row of a key gets NULL.  The per-bin first rows come out of the same
+    window pass as the ``lead``.  ``carry_cols`` defaults to every other
+    column: when both branches read the same columns they read the same
+    shuffle output, so the input is computed and shuffled once.
     """
+    if carry_cols is None:
+        carry_cols = [c for c in df.columns if c not in (*keys, bin_col, *order_cols)]
+    # Rows without a key or bin cannot be placed.  Filtering them here also
+    # keeps the join's inferred not-null filters from making the two branches
+    # differ.
+    df = df.where(F.col(bin_col).isNotNull())
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
     fields = [*order_cols, *carry_cols]
     row = F.struct(*[F.col(c) for c in fields])
     w_in = Window.partitionBy(*keys, bin_col).orderBy(*order_cols)
-    with_lead = df.withColumn(out, F.lead(row).over(w_in))
-    firsts = with_lead.groupBy(*keys, bin_col).agg(F.min(row).alias("_bin_first"))
+    # A bin's first row is the one without a predecessor.  (A row_number() == 1
+    # filter would be planned as a map-side group limit below the shuffle and
+    # stop the two branches from sharing it.)
+    with_lead = df.withColumn(out, F.lead(row).over(w_in)).withColumn(
+        "_first_in_bin", F.lag(F.lit(1)).over(w_in).isNull()
+    )
+    firsts = with_lead.where(F.col("_first_in_bin")).select(*keys, bin_col, row.alias("_bin_first"))
     w_bins = Window.partitionBy(*keys).orderBy(bin_col)
     bridges = firsts.select(*keys, bin_col, F.lead("_bin_first").over(w_bins).alias("_bridge"))
     return (
         with_lead.join(bridges, [*keys, bin_col], "left")
         .withColumn(out, F.coalesce(F.col(out), F.col("_bridge")))
-        .drop("_bridge")
+        .drop("_bridge", "_first_in_bin")
     )
 
 
@@ -60,17 +76,23 @@ def number_rows_by_bins(
     With weights equal to a row's number of copies this is the first of the
     consecutive numbers its copies take.  ``bin_col`` must never decrease along
     ``order_cols``; the running total is taken inside each bin and offset by
-    the totals of the key's earlier bins.
+    the totals of the key's earlier bins, which come out of the same window
+    pass.
     """
-    w_in = Window.partitionBy(*keys, bin_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    inside = df.withColumn("_before", F.coalesce(F.sum(weight_col).over(w_in), F.lit(0)))
-    sizes = inside.groupBy(*keys, bin_col).agg(F.sum(weight_col).alias("_bin_rows"))
+    w_in = Window.partitionBy(*keys, bin_col).orderBy(*order_cols)
+    w_bin = Window.partitionBy(*keys, bin_col)
+    inside = (
+        df.withColumn("_before", F.coalesce(F.sum(weight_col).over(w_in.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_bin_rows", F.sum(weight_col).over(w_bin))
+        .withColumn("_first_in_bin", F.lag(F.lit(1)).over(w_in).isNull())
+    )
+    sizes = inside.where(F.col("_first_in_bin")).select(*keys, bin_col, "_bin_rows")
     w_bins = Window.partitionBy(*keys).orderBy(bin_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, bin_col, F.coalesce(F.sum("_bin_rows").over(w_bins), F.lit(0)).alias("_offset"))
     return (
         inside.join(offsets, [*keys, bin_col])
         .withColumn(out, (F.col("_offset") + F.col("_before") + 1).cast("long"))
-        .drop("_before", "_offset")
+        .drop("_before", "_offset", "_bin_rows", "_first_in_bin")
     )
 
 

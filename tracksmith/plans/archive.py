@@ -58,7 +58,7 @@ class TrackArchive:
     @cached_property
     def points(self) -> DataFrame:
         """Valid points."""
-        return quality.valid_points(self.scanned_points)
+        return quality.points_from_lines(self.track_lines)
 
     @cached_property
     def intervals(self) -> DataFrame:
