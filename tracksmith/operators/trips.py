@@ -58,15 +58,15 @@ def interval_bins(groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) ->
     )
 
 
-def labelled_points(points: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
-    """Each valid point paired with every trip interval of its user that contains its time.
+def point_group_matches(points: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """Each valid point paired with every trip group of its user whose interval contains its time.
 
-    Bounds are inclusive; a point in k intervals (overlapping, touching or
-    repeated) gives k rows, and a repeated point joins once per copy.
+    Bounds are inclusive.  One row per (point row, group); ``copies`` says how
+    many trip ids the group stands for.
     """
     p = points.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds)).alias("p")
     i = interval_bins(groups, bin_seconds).alias("i")
-    joined = p.join(
+    return p.join(
         i,
         (F.col("p.user_id") == F.col("i.user_id"))
         & (F.col("p._bin") == F.col("i._bin"))
@@ -84,6 +84,15 @@ def labelled_points(points: DataFrame, groups: DataFrame, bin_seconds: int = DEF
         "i.end_ts",
         "i.label",
     )
+
+
+def labelled_points(points: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """Each valid point paired with every trip interval of its user that contains its time.
+
+    Bounds are inclusive; a point in k intervals (overlapping, touching or
+    repeated) gives k rows, and a repeated point joins once per copy.
+    """
+    joined = point_group_matches(points, groups, bin_seconds)
     return explode_ids(joined, "first_id", "copies", "label_id").select(
         "user_id",
         "trajectory_id",

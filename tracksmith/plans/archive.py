@@ -75,6 +75,11 @@ class TrackArchive:
         """Valid intervals with trip ids."""
         return trips.assign_trip_ids(self.intervals)
 
+    @cached_property
+    def point_groups(self) -> DataFrame:
+        """Valid points matched to trip groups (copies not expanded)."""
+        return trips.point_group_matches(self.points, self.groups, self.bin_seconds)
+
     @cached_property
     def labelled_points(self) -> DataFrame:
         return trips.labelled_points(self.points, self.groups, self.bin_seconds)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksmith.operators import quality, segments, trips
+from tracksmith.operators import analytics, quality, segments, trips
 from tracksmith.plans import jobs
 from tracksmith.plans.archive import TrackArchive
 from tracksmith.session import fresh_dir
@@ -202,3 +202,100 @@ def job_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     tz = spark.conf.get("spark.sql.session.timeZone")
     return jobs.run_folders(tables.read_job_runs(spark, tables_dir), tz)
+
+
+# Analyses of trips, segments and points.
+
+
+def trip_idle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _archive(spark, tables_dir)
+    return analytics.trip_idle_time(a.trip_segments, a.groups)
+
+
+def trip_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trip_duration_histogram(_archive(spark, tables_dir).trip_segments)
+
+
+def trip_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trip_speeds(_archive(spark, tables_dir).trip_segments)
+
+
+def trip_bounding_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trip_bounding_boxes(_archive(spark, tables_dir).point_groups)
+
+
+def trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trip_endpoints(_archive(spark, tables_dir).point_groups)
+
+
+def od_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _archive(spark, tables_dir)
+    return analytics.od_cell_counts(a.point_groups, a.trip_segments)
+
+
+def cell_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cell_activity(_archive(spark, tables_dir).points)
+
+
+def approx_busiest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.busiest_cells(_archive(spark, tables_dir).points)
+
+
+def approx_mode_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_mode_speed_percentiles(_archive(spark, tables_dir).trip_segments)
+
+
+def mode_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.mode_speed_percentiles(_archive(spark, tables_dir).trip_segments)
+
+
+def approx_users_per_mode_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_users_per_mode_month(_archive(spark, tables_dir).trip_segments)
+
+
+def trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trip_sample(_archive(spark, tables_dir).trip_totals)
+
+
+def implausible_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.implausible_segments(_archive(spark, tables_dir).segment_speeds)
+
+
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.report_reconciliation(_archive(spark, tables_dir).trip_segments)
+
+
+def distance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.distance_rollup(_archive(spark, tables_dir).trip_segments)
+
+
+def monthly_mode_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_mode_share(_archive(spark, tables_dir).trip_segments)
+
+
+def active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.active_days(_archive(spark, tables_dir).trip_segments)
+
+
+def cumulative_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cumulative_distance(_archive(spark, tables_dir).trip_segments)
+
+
+def hourly_mode_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_mode_profile(_archive(spark, tables_dir).trip_segments)
+
+
+def monthly_trip_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_trip_statistics(_archive(spark, tables_dir).trip_segments)
+
+
+def longest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.longest_trips(_archive(spark, tables_dir).trip_segments)
+
+
+def top_users_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_users_by_distance(_archive(spark, tables_dir).trip_segments)
+
+
+def co_located_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.co_located_users(_archive(spark, tables_dir).points)

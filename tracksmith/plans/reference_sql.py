@@ -198,3 +198,292 @@ SELECT run_id, job_class, folder,
        CASE WHEN row_number() OVER (PARTITION BY folder ORDER BY requested_at, run_id) = 1
             THEN 'written' ELSE 'exists' END AS status
 FROM f"""
+
+_SPEEDS = r"""
+speeds AS (
+  SELECT user_id, label, label_id, datetime, next_datetime, dist_part_km, time_part_h,
+         CASE WHEN time_part_h <> 0 THEN dist_part_km / time_part_h END AS speed_kmh
+  FROM segments
+)"""
+
+_ENDPOINTS = r"""
+ordered AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY user_id, label, label_id ORDER BY datetime, latitude, longitude) AS r_first,
+         row_number() OVER (PARTITION BY user_id, label, label_id
+                            ORDER BY datetime DESC, latitude DESC, longitude DESC) AS r_last
+  FROM labelled
+),
+endpoints AS (
+  SELECT o.user_id, o.label, o.label_id,
+         o.datetime AS origin_time, o.latitude AS origin_lat, o.longitude AS origin_lon,
+         d.datetime AS dest_time, d.latitude AS dest_lat, d.longitude AS dest_lon
+  FROM ordered o JOIN ordered d
+    ON o.user_id = d.user_id AND o.label_id = d.label_id AND o.label = d.label
+  WHERE o.r_first = 1 AND d.r_last = 1
+)"""
+
+_WITH_SEGMENTS = _with(*_SEGMENT_CHAIN, _TRIP_TOTALS, _DAILY, _SPEEDS)
+
+TRIP_IDLE_TIME_SQL = _WITH_SEGMENTS + """
+SELECT t.user_id, t.label, t.label_id,
+       (epoch(i.end_ts) - epoch(i.start_ts)) / 3600.0 AS span_h,
+       t.total_s / 3600.0 AS moving_h,
+       (epoch(i.end_ts) - epoch(i.start_ts) - t.total_s) / 3600.0 AS idle_h
+FROM trip_totals t JOIN trips i ON t.user_id = i.user_id AND t.label_id = i.label_id"""
+
+TRIP_DURATION_HISTOGRAM_SQL = _WITH_SEGMENTS + """
+SELECT label,
+       CASE WHEN total_s / 60.0 >= 120 THEN '120+' WHEN total_s / 60.0 >= 60 THEN '60-120'
+            WHEN total_s / 60.0 >= 30 THEN '30-60' WHEN total_s / 60.0 >= 15 THEN '15-30'
+            WHEN total_s / 60.0 >= 5 THEN '05-15' ELSE '00-05' END AS band,
+       count(*) AS trips
+FROM trip_totals GROUP BY 1, 2"""
+
+TRIP_SPEEDS_SQL = _WITH_SEGMENTS + """
+SELECT t.user_id, t.label, t.label_id, t.total_distance_km, t.total_duration_h,
+       CASE WHEN t.total_s <> 0 THEN t.total_distance_km / t.total_duration_h END AS avg_speed_kmh,
+       (SELECT max(s.speed_kmh) FROM speeds s
+         WHERE s.user_id = t.user_id AND s.label = t.label AND s.label_id = t.label_id) AS max_segment_speed_kmh
+FROM trip_totals t"""
+
+TRIP_BOUNDING_BOXES_SQL = _with(*_POINT_CHAIN, *_INTERVAL_CHAIN, _LABELLED) + """
+SELECT user_id, label, label_id, count(*) AS points,
+       min(latitude) AS min_lat, max(latitude) AS max_lat, min(longitude) AS min_lon, max(longitude) AS max_lon
+FROM labelled GROUP BY user_id, label, label_id"""
+
+TRIP_ENDPOINTS_SQL = _with(*_POINT_CHAIN, *_INTERVAL_CHAIN, _LABELLED, _ENDPOINTS) + "SELECT * FROM endpoints"
+
+OD_CELL_COUNTS_SQL = _with(*_SEGMENT_CHAIN, _TRIP_TOTALS, _ENDPOINTS) + """
+SELECT e.label,
+       CAST(floor(e.origin_lat * 100) AS INTEGER) AS origin_lat_cell,
+       CAST(floor(e.origin_lon * 100) AS INTEGER) AS origin_lon_cell,
+       CAST(floor(e.dest_lat * 100) AS INTEGER) AS dest_lat_cell,
+       CAST(floor(e.dest_lon * 100) AS INTEGER) AS dest_lon_cell,
+       count(*) AS trips
+FROM endpoints e JOIN trip_totals t ON e.user_id = t.user_id AND e.label = t.label AND e.label_id = t.label_id
+GROUP BY 1, 2, 3, 4, 5"""
+
+CELL_ACTIVITY_SQL = _with(*_POINT_CHAIN) + """
+SELECT CAST(floor(latitude * 100) AS INTEGER) AS lat_cell, CAST(floor(longitude * 100) AS INTEGER) AS lon_cell,
+       count(*) AS points, count(DISTINCT user_id) AS users, min(datetime) AS first_seen, max(datetime) AS last_seen
+FROM valid_points GROUP BY 1, 2"""
+
+MODE_SPEED_PERCENTILES_SQL = _WITH_SEGMENTS + """
+, ranked AS (
+  SELECT label, speed_kmh,
+         row_number() OVER (PARTITION BY label ORDER BY speed_kmh) AS rn,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM speeds WHERE speed_kmh IS NOT NULL
+)
+SELECT label, max(n) AS segments,
+       min(speed_kmh) FILTER (WHERE rn >= (n + 1) // 2) AS p50_kmh,
+       min(speed_kmh) FILTER (WHERE rn >= (9 * n + 9) // 10) AS p90_kmh
+FROM ranked GROUP BY label"""
+
+IMPLAUSIBLE_SEGMENTS_SQL = _WITH_SEGMENTS + "SELECT * FROM speeds WHERE speed_kmh > 1000"
+
+REPORT_RECONCILIATION_SQL = _WITH_SEGMENTS + """
+, d AS (SELECT user_id, label, sum(daily_distance_km) AS daily_km, sum(daily_s) AS daily_s FROM daily GROUP BY 1, 2),
+t AS (SELECT user_id, label, sum(total_distance_km) AS trip_km, sum(total_s) AS trip_s FROM trip_totals GROUP BY 1, 2)
+SELECT coalesce(d.user_id, t.user_id) AS user_id, coalesce(d.label, t.label) AS label,
+       d.daily_km, t.trip_km, d.daily_s / 3600.0 AS daily_h, t.trip_s / 3600.0 AS trip_h
+FROM d FULL OUTER JOIN t ON d.user_id = t.user_id AND d.label = t.label"""
+
+DISTANCE_ROLLUP_SQL = _WITH_SEGMENTS + """
+SELECT CASE grouping(user_id, label) WHEN 0 THEN 'user_mode' WHEN 1 THEN 'user' ELSE 'all' END AS level,
+       user_id, label, count(*) AS segments, sum(dist_part_km) AS km, sum(secs) / 3600.0 AS hours
+FROM segments GROUP BY ROLLUP (user_id, label)"""
+
+MONTHLY_MODE_SHARE_SQL = _WITH_SEGMENTS + """
+, m AS (
+  SELECT user_id, CAST(date_trunc('month', date) AS DATE) AS month, label, sum(dist_part_km) AS km
+  FROM segments GROUP BY 1, 2, 3
+)
+SELECT user_id, month, label, km,
+       CASE WHEN sum(km) OVER (PARTITION BY user_id, month) <> 0
+            THEN km / sum(km) OVER (PARTITION BY user_id, month) END AS share
+FROM m"""
+
+ACTIVE_DAYS_SQL = _WITH_SEGMENTS + """
+, d AS (SELECT DISTINCT user_id, date FROM segments),
+r AS (SELECT user_id, date, date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY date) AS INTEGER) AS run FROM d),
+s AS (SELECT user_id, run, count(*) AS streak FROM r GROUP BY 1, 2)
+SELECT d2.user_id, d2.days, d2.first_day, d2.last_day, s2.longest_streak
+FROM (SELECT user_id, count(*) AS days, min(date) AS first_day, max(date) AS last_day FROM d GROUP BY 1) d2
+JOIN (SELECT user_id, max(streak) AS longest_streak FROM s GROUP BY 1) s2 ON d2.user_id = s2.user_id"""
+
+CUMULATIVE_DISTANCE_SQL = _WITH_SEGMENTS + """
+, d AS (SELECT user_id, date, sum(dist_part_km) AS day_km FROM segments GROUP BY 1, 2)
+SELECT user_id, date, day_km,
+       sum(day_km) OVER (PARTITION BY user_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_km
+FROM d"""
+
+HOURLY_MODE_PROFILE_SQL = _WITH_SEGMENTS + """
+SELECT label, CAST(hour(datetime) AS INTEGER) AS hour, count(*) AS segments,
+       sum(dist_part_km) AS km, sum(secs) / 3600.0 AS hours
+FROM segments GROUP BY 1, 2"""
+
+MONTHLY_TRIP_STATISTICS_SQL = _WITH_SEGMENTS + """
+, first_days AS (SELECT user_id, label, label_id, min(date) AS first_date FROM segments GROUP BY 1, 2, 3)
+SELECT t.user_id, t.label, CAST(date_trunc('month', f.first_date) AS DATE) AS month,
+       count(*) AS number_of_trips, avg(t.total_distance_km) AS avg_trip_km,
+       max(t.total_distance_km) AS max_trip_km, sum(t.total_s) / (count(*) * 3600.0) AS avg_trip_duration_h
+FROM trip_totals t JOIN first_days f ON t.user_id = f.user_id AND t.label = f.label AND t.label_id = f.label_id
+GROUP BY 1, 2, 3"""
+
+LONGEST_TRIPS_SQL = _WITH_SEGMENTS + """
+SELECT label, rank, user_id, label_id, total_distance_km, total_duration_h FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY label ORDER BY total_distance_km DESC, user_id, label_id) AS INTEGER) AS rank
+  FROM trip_totals
+) AS r WHERE rank <= 10"""
+
+TOP_USERS_BY_DISTANCE_SQL = _WITH_SEGMENTS + """
+, u AS (SELECT label, user_id, sum(dist_part_km) AS total_km, sum(secs) / 3600.0 AS total_h FROM segments GROUP BY 1, 2)
+SELECT label, rank, user_id, total_km, total_h FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY label ORDER BY total_km DESC, user_id) AS INTEGER) AS rank FROM u
+) AS r WHERE rank <= 10"""
+
+CO_LOCATED_USERS_SQL = _with(*_POINT_CHAIN) + """
+, c AS (
+  SELECT DISTINCT CAST(floor(latitude * 1000) AS INTEGER) AS lat_cell, CAST(floor(longitude * 1000) AS INTEGER) AS lon_cell,
+         date_trunc('minute', datetime) AS minute, user_id
+  FROM valid_points
+)
+SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared_minutes
+FROM c a JOIN c b ON a.lat_cell = b.lat_cell AND a.lon_cell = b.lon_cell AND a.minute = b.minute AND a.user_id < b.user_id
+GROUP BY 1, 2"""
+
+DUPLICATE_POINTS_SQL = _with(*_POINT_CHAIN) + """
+SELECT user_id, trajectory_id, datetime, latitude, longitude, count(*) AS copies
+FROM valid_points GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 2"""
+
+TRACKING_GAPS_SQL = _with(*_POINT_CHAIN) + """
+, t AS (SELECT DISTINCT user_id, trajectory_id, datetime FROM valid_points),
+n AS (SELECT user_id, trajectory_id, datetime AS gap_start,
+             lead(datetime) OVER (PARTITION BY user_id, trajectory_id ORDER BY datetime) AS gap_end FROM t)
+SELECT user_id, trajectory_id, gap_start, gap_end, CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_s
+FROM n WHERE gap_end IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 300"""
+
+TRAJECTORY_SUMMARY_SQL = _with(*_POINT_CHAIN) + r"""
+, n AS (
+  SELECT user_id, trajectory_id, datetime, latitude, longitude,
+         lead(latitude) OVER w AS nlat, lead(longitude) OVER w AS nlon, lead(datetime) OVER w AS ndt
+  FROM valid_points WINDOW w AS (PARTITION BY user_id, trajectory_id ORDER BY datetime, latitude, longitude)
+),
+m AS (
+  SELECT user_id, trajectory_id,
+         sin(radians(latitude)) * sin(radians(nlat))
+           + cos(radians(latitude)) * cos(radians(nlat)) * cos(radians(longitude) - radians(nlon)) AS cosine,
+         epoch(ndt) - epoch(datetime) AS secs
+  FROM n WHERE ndt IS NOT NULL AND (latitude <> nlat OR longitude <> nlon)
+),
+mv AS (
+  SELECT user_id, trajectory_id, sum(6371.0 * acos(cosine)) AS km, sum(secs) AS s
+  FROM m WHERE cosine BETWEEN -1 AND 1 GROUP BY 1, 2
+),
+c AS (
+  SELECT user_id, trajectory_id, count(*) AS points, min(datetime) AS first_time, max(datetime) AS last_time
+  FROM valid_points GROUP BY 1, 2
+)
+SELECT c.user_id, c.trajectory_id, c.points, c.first_time, c.last_time,
+       coalesce(mv.km, 0.0) AS moving_km, coalesce(mv.s / 3600.0, 0.0) AS moving_h
+FROM c LEFT JOIN mv ON c.user_id = mv.user_id AND c.trajectory_id = mv.trajectory_id"""
+
+UNLABELLED_POINTS_SQL = _with(*_POINT_CHAIN, _SCANNED_INTERVALS, _VALID_INTERVALS) + """
+SELECT * FROM valid_points p WHERE NOT EXISTS (
+  SELECT 1 FROM valid_intervals i WHERE i.user_id = p.user_id AND p.datetime BETWEEN i.start_ts AND i.end_ts)"""
+
+LABEL_COVERAGE_SQL = _with(*_POINT_CHAIN, _SCANNED_INTERVALS, _VALID_INTERVALS) + """
+, k AS (
+  SELECT p.user_id, (SELECT count(*) FROM valid_intervals i
+                      WHERE i.user_id = p.user_id AND p.datetime BETWEEN i.start_ts AND i.end_ts) AS k
+  FROM valid_points p
+)
+SELECT user_id, count(*) AS points, count(*) FILTER (WHERE k >= 1) AS covered,
+       count(*) FILTER (WHERE k >= 2) AS multiple,
+       count(*) FILTER (WHERE k >= 1) / count(*) AS share
+FROM k GROUP BY user_id"""
+
+INVERTED_INTERVALS_SQL = _with(*_INTERVAL_CHAIN) + "SELECT * FROM trips WHERE start_ts > end_ts"
+
+INTERVAL_CONFLICTS_SQL = _with(*_INTERVAL_CHAIN) + """
+, f AS (SELECT * FROM trips WHERE start_ts <= end_ts)
+SELECT a.user_id, a.label_id AS label_id_a, b.label_id AS label_id_b, a.label AS label_a, b.label AS label_b,
+       CASE WHEN a.start_ts = b.start_ts AND a.end_ts = b.end_ts AND a.label = b.label THEN 'duplicate'
+            WHEN a.end_ts = b.start_ts OR b.end_ts = a.start_ts THEN 'touching'
+            ELSE 'overlapping' END AS kind
+FROM f a JOIN f b ON a.user_id = b.user_id AND a.label_id < b.label_id
+ AND a.start_ts <= b.end_ts AND b.start_ts <= a.end_ts"""
+
+TRIP_CHAINS_SQL = _with(*_INTERVAL_CHAIN) + """
+, f AS (SELECT * FROM trips WHERE start_ts <= end_ts),
+p AS (SELECT *, max(end_ts) OVER (PARTITION BY user_id, label ORDER BY start_ts, end_ts, label_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM f),
+g AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id, label ORDER BY start_ts, end_ts, label_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain FROM p)
+SELECT user_id, label, min(start_ts) AS chain_start, max(end_ts) AS chain_end, count(*) AS trips
+FROM g GROUP BY user_id, label, chain"""
+
+MODE_TRANSITIONS_SQL = _with(*_INTERVAL_CHAIN) + """
+, f AS (SELECT *, lead(label) OVER (PARTITION BY user_id ORDER BY start_ts, end_ts, label_id) AS to_label
+        FROM trips WHERE start_ts <= end_ts)
+SELECT label AS from_label, to_label, count(*) AS transitions FROM f WHERE to_label IS NOT NULL GROUP BY 1, 2"""
+
+REJECTED_POINTS_SQL = r"""
+WITH t AS (
+  SELECT path, latitude, longitude, date_text, time_text,
+         TRY_CAST(trim(latitude) AS DOUBLE) AS lat, TRY_CAST(trim(longitude) AS DOUBLE) AS lon,
+         regexp_extract(path, '/(\d+)/Trajectory/(\d+)\.plt$', 1) AS user_id,
+         CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}')
+              THEN try_strptime(date_text, '%Y-%m-%d') END AS d,
+         CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}')
+               AND regexp_full_match(time_text, '\d{2}:\d{2}:\d{2}')
+              THEN try_strptime(date_text || ' ' || time_text, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM track_points
+), r AS (
+  SELECT path, latitude, longitude, date_text, time_text,
+         CASE WHEN NOT suffix(path, '.plt') THEN 'not_track_file'
+              WHEN lat IS NULL OR lon IS NULL OR date_text IS NULL OR time_text IS NULL THEN 'unreadable'
+              WHEN user_id = '' THEN 'no_user'
+              WHEN d IS NULL OR ts IS NULL THEN 'bad_time'
+              WHEN isnan(lat) OR isnan(lon) OR NOT (lat BETWEEN -90 AND 90) OR NOT (lon BETWEEN -180 AND 180)
+                THEN 'out_of_range' END AS reason
+  FROM t
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+REJECTED_INTERVALS_SQL = (
+    r"""
+WITH r AS (
+  SELECT path, start_time, end_time, transportation_mode,
+         CASE WHEN NOT (suffix(path, '/labels.txt') OR path = 'labels.txt') THEN 'not_label_file'
+              WHEN start_time IS NULL OR end_time IS NULL OR transportation_mode IS NULL OR extra IS NOT NULL
+                OR NOT ("""
+    + _LABEL_TIME.format(c="start_time")
+    + ") OR NOT ("
+    + _LABEL_TIME.format(c="end_time")
+    + r""") THEN 'malformed'
+              WHEN regexp_extract(path, '/(\d+)/labels\.txt$', 1) = '' THEN 'no_user'
+              WHEN transportation_mode = '' THEN 'empty_mode' END AS reason
+  FROM trip_labels
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+)
+
+INGEST_AUDIT_SQL = _with(_SCANNED_POINTS, _SCANNED_INTERVALS) + """
+, p AS (
+  SELECT user_id, count(*) AS point_lines,
+         count(*) FILTER (WHERE NOT isnan(latitude) AND NOT isnan(longitude) AND latitude BETWEEN -90 AND 90
+                          AND longitude BETWEEN -180 AND 180 AND date IS NOT NULL AND datetime IS NOT NULL
+                          AND user_id <> '') AS valid_points
+  FROM scanned_points GROUP BY 1
+), i AS (
+  SELECT user_id, count(*) AS interval_lines, count(*) FILTER (WHERE user_id <> '' AND label <> '') AS valid_intervals
+  FROM scanned_intervals GROUP BY 1
+)
+SELECT coalesce(p.user_id, i.user_id) AS user_id, coalesce(point_lines, 0) AS point_lines,
+       coalesce(valid_points, 0) AS valid_points, coalesce(interval_lines, 0) AS interval_lines,
+       coalesce(valid_intervals, 0) AS valid_intervals
+FROM p FULL OUTER JOIN i ON p.user_id = i.user_id"""
