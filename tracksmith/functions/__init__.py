@@ -4,6 +4,7 @@ from tracksmith.functions.geo import (
     EARTH_RADIUS_KM,
     grid_cell,
     great_circle_km,
+    haversine_km,
     seconds_between,
     speed_kmh,
     time_bin,
@@ -21,6 +22,7 @@ __all__ = [
     "EARTH_RADIUS_KM",
     "grid_cell",
     "great_circle_km",
+    "haversine_km",
     "seconds_between",
     "speed_kmh",
     "time_bin",

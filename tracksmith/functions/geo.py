@@ -39,3 +39,16 @@ def time_bin(ts: Column, bin_seconds: int) -> Column:
 def grid_cell(value: Column, cells_per_degree: int) -> Column:
     """Grid cell index of a coordinate: ``floor(value * cells_per_degree)`` as int."""
     return F.floor(value * F.lit(cells_per_degree)).cast("int")
+
+
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance by the haversine formula, in km; accurate for short steps.
+
+    Used where a distance is compared with a small threshold, such as linking
+    stay points, where the law of cosines loses centimetres to rounding.
+    """
+    a1, a2 = F.radians(lat1), F.radians(lat2)
+    h = F.pow(F.sin((a2 - a1) / 2), 2) + F.cos(a1) * F.cos(a2) * F.pow(
+        F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2
+    )
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))

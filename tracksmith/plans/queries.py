@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksmith.operators import analytics, quality, segments, trips
+from tracksmith.operators import analytics, places, quality, segments, trips
 from tracksmith.plans import jobs
+from tracksmith import streaming
 from tracksmith.plans.archive import TrackArchive
 from tracksmith.session import fresh_dir
 from tracksmith.sinks.csv import read_csv_report, write_csv
@@ -299,3 +300,54 @@ def top_users_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_located_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.co_located_users(_archive(spark, tables_dir).points)
+
+
+# Places.
+
+
+def stay_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.stay_points(_archive(spark, tables_dir).points)
+
+
+def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.location_clusters(spark, places.stay_points(_archive(spark, tables_dir).points))
+
+
+# Streaming jobs, run until the available input is consumed, then read back.
+
+
+def _stream_root(spark: SparkSession) -> str:
+    return fresh_dir(spark, "streams")
+
+
+def stream_point_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark)
+    lines = streaming.stream_track_lines(spark, tables_dir)
+    streaming.ingest_points(lines, f"{root}/points", f"{root}/quarantine", f"{root}/checkpoint")
+    return streaming.read_table(spark, f"{root}/points", streaming.POINTS_SCHEMA)
+
+
+def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark)
+    streaming.hourly_activity(streaming.stream_track_lines(spark, tables_dir), f"{root}/hourly", f"{root}/checkpoint")
+    return streaming.hourly_activity_result(spark, f"{root}/hourly")
+
+
+def stream_point_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark)
+    streaming.point_sessions(streaming.stream_track_lines(spark, tables_dir), f"{root}/sessions", f"{root}/checkpoint")
+    return streaming.point_sessions_result(spark, f"{root}/sessions")
+
+
+def stream_mode_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark)
+    streaming.mode_catalogue(streaming.stream_label_lines(spark, tables_dir), f"{root}/modes", f"{root}/checkpoint")
+    return streaming.mode_catalogue_result(spark, f"{root}/modes")
+
+
+def stream_late_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark)
+    streaming.late_points(
+        streaming.stream_track_lines(spark, tables_dir), f"{root}/late", f"{root}/seen", f"{root}/checkpoint"
+    )
+    return streaming.read_table(spark, f"{root}/late", streaming.LATE_SCHEMA)

@@ -487,3 +487,27 @@ SELECT coalesce(p.user_id, i.user_id) AS user_id, coalesce(point_lines, 0) AS po
        coalesce(valid_points, 0) AS valid_points, coalesce(interval_lines, 0) AS interval_lines,
        coalesce(valid_intervals, 0) AS valid_intervals
 FROM p FULL OUTER JOIN i ON p.user_id = i.user_id"""
+
+HOURLY_ACTIVITY_SQL = _with(*_POINT_CHAIN) + """
+SELECT user_id, date_trunc('hour', datetime) AS window_start, count(*) AS points,
+       min(datetime) AS first_time, max(datetime) AS last_time
+FROM valid_points GROUP BY 1, 2"""
+
+POINT_SESSIONS_SQL = _with(*_POINT_CHAIN) + """
+, g AS (
+  SELECT user_id, datetime,
+         CASE WHEN lag(datetime) OVER (PARTITION BY user_id ORDER BY datetime) IS NULL
+                OR epoch(datetime) - epoch(lag(datetime) OVER (PARTITION BY user_id ORDER BY datetime)) >= 1800
+              THEN 1 ELSE 0 END AS starts
+  FROM valid_points
+), s AS (
+  SELECT user_id, datetime,
+         sum(starts) OVER (PARTITION BY user_id ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM g
+)
+SELECT user_id, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS points
+FROM s GROUP BY user_id, session"""
+
+STREAM_MODE_CATALOGUE_SQL = _with(_SCANNED_INTERVALS, _VALID_INTERVALS) + (
+    "SELECT label, min(start_ts) AS first_seen FROM valid_intervals GROUP BY label"
+)
