@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksmith.operators import analytics, places, quality, segments, trips
+from tracksmith.operators import analytics, modes, places, quality, segments, trips
 from tracksmith.plans import jobs
+from tracksmith.plans import tables as materialised
 from tracksmith import streaming
 from tracksmith.plans.archive import TrackArchive
 from tracksmith.session import fresh_dir
@@ -351,3 +352,25 @@ def stream_late_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         streaming.stream_track_lines(spark, tables_dir), f"{root}/late", f"{root}/seen", f"{root}/checkpoint"
     )
     return streaming.read_table(spark, f"{root}/late", streaming.LATE_SCHEMA)
+
+
+# Materialised tables.
+
+
+def segment_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all segments as a date-partitioned table and read the whole table back."""
+    path = materialised.archive_segments(_archive(spark, tables_dir).segments, f"{fresh_dir(spark, 'tables')}/segments")
+    return materialised.read_segment_archive(spark, path)
+
+
+# Mode inference.
+
+
+def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modes.mode_classifier(_archive(spark, tables_dir).trip_segments)
+
+
+def unlabelled_mode_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _archive(spark, tables_dir)
+    unlabelled = trips.unlabelled_points(a.points, a.intervals, a.bin_seconds)
+    return modes.unlabelled_mode_inference(unlabelled, a.trip_segments)

@@ -9,7 +9,22 @@ reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+
+_TYPES = {
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "double": DoubleType(),
+    "bigint": LongType(),
+}
+
+
+def schema_of(spec: str) -> StructType:
+    """A schema from ``"name type, name type, ..."`` (types: string, date, timestamp, double, bigint)."""
+    fields = [part.split() for part in spec.split(",")]
+    return StructType([StructField(name, _TYPES[kind]) for name, kind in fields])
+
 
 # Track lines: file path, then the fields of one .plt line.
 TRACK_LINE_SCHEMA = StructType(

@@ -25,51 +25,28 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tracksmith.operators.quality import split_track_lines, valid_intervals
 from tracksmith.sources.scan import scan_intervals
-from tracksmith.sources.tables import LABEL_LINE_SCHEMA, TRACK_LINE_SCHEMA
+from tracksmith.sources.tables import LABEL_LINE_SCHEMA, TRACK_LINE_SCHEMA, schema_of
 
 BATCH_COLUMN = "batch_id"
 
 
-_TYPES = {
-    "string": StringType(),
-    "date": DateType(),
-    "timestamp": TimestampType(),
-    "double": DoubleType(),
-    "bigint": LongType(),
-}
-
-
-def _schema(spec: str) -> StructType:
-    """A schema from ``"name type, name type, ..."`` (types: string, date, timestamp, double, bigint)."""
-    fields = [part.split() for part in spec.split(",")]
-    return StructType([StructField(name, _TYPES[kind]) for name, kind in fields])
-
-
-POINTS_SCHEMA = _schema(
+POINTS_SCHEMA = schema_of(
     "user_id string, trajectory_id string, date date, datetime timestamp, latitude double, longitude double"
 )
-QUARANTINE_SCHEMA = _schema(
+QUARANTINE_SCHEMA = schema_of(
     "path string, latitude string, longitude string, date_text string, time_text string, reason string"
 )
-HOURLY_SCHEMA = _schema(
+HOURLY_SCHEMA = schema_of(
     "user_id string, window_start timestamp, points bigint, first_time timestamp, last_time timestamp"
 )
-SESSION_SCHEMA = _schema("user_id string, session_start timestamp, session_end timestamp, points bigint")
-CATALOGUE_SCHEMA = _schema("label string, first_seen timestamp")
-SEEN_SCHEMA = _schema("user_id string, seen_until timestamp")
-LATE_SCHEMA = _schema(
+SESSION_SCHEMA = schema_of("user_id string, session_start timestamp, session_end timestamp, points bigint")
+CATALOGUE_SCHEMA = schema_of("label string, first_seen timestamp")
+SEEN_SCHEMA = schema_of("user_id string, seen_until timestamp")
+LATE_SCHEMA = schema_of(
     "user_id string, trajectory_id string, datetime timestamp, latitude double, longitude double, "
     "seen_until timestamp, late_by_s bigint"
 )
