@@ -19,6 +19,19 @@ from pyspark.sql import functions as F
 ID_CHUNK = 65536
 
 
+def _placeable(df: DataFrame, keys: Sequence[str], bin_col: str) -> DataFrame:
+    """Rows with a key and a bin.
+
+    Rows without them cannot be placed.  Filtering them up front also keeps
+    the not-null filters Spark infers from the bridging join from reaching
+    only one of the two branches, which would stop them sharing one shuffle.
+    """
+    df = df.where(F.col(bin_col).isNotNull())
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
+    return df
+
+
 def lead_across_bins(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,12 +51,7 @@ def lead_across_bins(
     """
     if carry_cols is None:
         carry_cols = [c for c in df.columns if c not in (*keys, bin_col, *order_cols)]
-    # Rows without a key or bin cannot be placed.  Filtering them here also
-    # keeps the join's inferred not-null filters from making the two branches
-    # differ.
-    df = df.where(F.col(bin_col).isNotNull())
-    for k in keys:
-        df = df.where(F.col(k).isNotNull())
+    df = _placeable(df, keys, bin_col)
     fields = [*order_cols, *carry_cols]
     row = F.struct(*[F.col(c) for c in fields])
     w_in = Window.partitionBy(*keys, bin_col).orderBy(*order_cols)
@@ -79,6 +87,7 @@ def number_rows_by_bins(
     the totals of the key's earlier bins, which come out of the same window
     pass.
     """
+    df = _placeable(df, keys, bin_col)
     w_in = Window.partitionBy(*keys, bin_col).orderBy(*order_cols)
     w_bin = Window.partitionBy(*keys, bin_col)
     inside = (
