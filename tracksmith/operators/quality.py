@@ -64,7 +64,8 @@ def points_from_lines(track_lines: DataFrame) -> DataFrame:
     Equal to ``valid_points(scan_points(lines))``.  ``abs(x) <= bound`` alone
     rejects NULL (not a number), NaN and out-of-range values, and a parsed
     instant implies present, valid date and time text, so the filter needs
-    one parse of each field besides the projection's.
+    one parse of each field besides the projection's.  The date of a valid
+    point is the date of its instant (both read in the session zone).
     """
     lat = parse_number(F.col("latitude"))
     lon = parse_number(F.col("longitude"))
@@ -79,7 +80,7 @@ def points_from_lines(track_lines: DataFrame) -> DataFrame:
     ).select(
         user_id.alias("user_id"),
         trajectory_id.alias("trajectory_id"),
-        parse_date(F.col("date_text")).alias("date"),
+        F.to_date(instant).alias("date"),
         instant.alias("datetime"),
         lat.alias("latitude"),
         lon.alias("longitude"),
