@@ -118,3 +118,35 @@ def explode_ids(df: DataFrame, first_col: str, count_col: str, out: str) -> Data
     lo = F.col(first_col) + F.col("_chunk") * ID_CHUNK
     hi = F.col(first_col) + F.least(F.col(count_col), (F.col("_chunk") + 1) * ID_CHUNK) - 1
     return chunked.withColumn(out, F.explode(F.sequence(lo.cast("long"), hi.cast("long")))).drop("_chunk")
+
+
+def prior_max_by_bins(
+    df: DataFrame,
+    keys: Sequence[str],
+    bin_col: str,
+    order_cols: Sequence[str],
+    value_col: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the largest ``value_col`` among rows strictly before this one within ``keys``.
+
+    NULL for a key's first row.  ``bin_col`` must never decrease along
+    ``order_cols``.  The running maximum is taken inside each bin and
+    combined with the maxima of the key's earlier bins, which come from the
+    same window pass.
+    """
+    df = _placeable(df, keys, bin_col)
+    w_in = Window.partitionBy(*keys, bin_col).orderBy(*order_cols)
+    inside = (
+        df.withColumn("_prior_in_bin", F.max(value_col).over(w_in.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_bin_max", F.max(value_col).over(Window.partitionBy(*keys, bin_col)))
+        .withColumn("_first_in_bin", F.lag(F.lit(1)).over(w_in).isNull())
+    )
+    maxima = inside.where(F.col("_first_in_bin")).select(*keys, bin_col, "_bin_max")
+    w_bins = Window.partitionBy(*keys).orderBy(bin_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = maxima.select(*keys, bin_col, F.max("_bin_max").over(w_bins).alias("_prior_bins"))
+    return (
+        inside.join(earlier, [*keys, bin_col])
+        .withColumn(out, F.greatest(F.col("_prior_in_bin"), F.col("_prior_bins")))
+        .drop("_prior_in_bin", "_prior_bins", "_bin_max", "_first_in_bin")
+    )

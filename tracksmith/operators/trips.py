@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksmith.functions.geo import time_bin
-from tracksmith.operators.sequence import explode_ids, lead_across_bins, number_rows_by_bins
+from tracksmith.operators.sequence import explode_ids, lead_across_bins, number_rows_by_bins, prior_max_by_bins
 
 # Width of the time bins that partition the interval join and point windows.
 DEFAULT_BIN_SECONDS = 3600
@@ -213,14 +213,22 @@ def trip_chains(groups: DataFrame) -> DataFrame:
     """Merge each user's same-mode forward intervals that overlap or touch into chains.
 
     Gaps and islands: ordered by start, a row opens a new chain when it starts
-    after every earlier row of the same user and mode has ended.  Repeated
-    lines are one group row here and count ``copies`` trips.
+    after every earlier row of the same user and mode has ended.  The running
+    maximum of earlier ends and the running count of chain openings are taken
+    per (user, mode, start day) and offset by earlier days, so no task orders
+    a whole user.  Repeated lines are one group row here and count ``copies``
+    trips.
     """
-    fwd = groups.where(F.col("start_ts") <= F.col("end_ts"))
-    w = Window.partitionBy("user_id", "label").orderBy("start_ts", "end_ts")
-    prev_end = F.max("end_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = fwd.withColumn("_new", F.when(prev_end.isNull() | (F.col("start_ts") > prev_end), 1).otherwise(0))
-    chained = flagged.withColumn("_chain", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    keys, order = ["user_id", "label"], ["start_ts", "end_ts"]
+    fwd = groups.where(F.col("start_ts") <= F.col("end_ts")).withColumn(
+        "_day", F.floor(F.unix_seconds("start_ts") / 86400).cast("long")
+    )
+    ended = prior_max_by_bins(fwd, keys, "_day", order, "end_ts", "_prev_end")
+    flagged = ended.withColumn(
+        "_new", F.when(F.col("_prev_end").isNull() | (F.col("start_ts") > F.col("_prev_end")), 1).otherwise(0)
+    )
+    numbered = number_rows_by_bins(flagged, keys, "_day", order, "_new", "_opened_before")
+    chained = numbered.withColumn("_chain", F.col("_opened_before") - 1 + F.col("_new"))
     return chained.groupBy("user_id", "label", "_chain").agg(
         F.min("start_ts").alias("chain_start"),
         F.max("end_ts").alias("chain_end"),

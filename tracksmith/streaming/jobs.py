@@ -22,12 +22,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tracksmith.operators.quality import split_track_lines, valid_intervals
+from tracksmith.operators.sequence import prior_max_by_bins
 from tracksmith.sources.scan import scan_intervals
 from tracksmith.sources.tables import LABEL_LINE_SCHEMA, TRACK_LINE_SCHEMA, schema_of
 
@@ -193,22 +194,12 @@ def mode_catalogue_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def _prior_max_by_arrival(points: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
     """Per row, the user's largest event time among rows that arrived earlier in the same batch.
 
-    Arrival order is the row order of the input.  The running maximum is taken
-    inside (user, chunk of arrival order) and offset by the maxima of the
-    user's earlier chunks, so no task orders a whole user.
+    Arrival order is the row order of the input; the running maximum is split
+    by chunks of arrival order so no task orders a whole user.
     """
     seq = points.withColumn("_arrival", F.monotonically_increasing_id())
     seq = seq.withColumn("_chunk", F.floor(F.col("_arrival") / chunk_rows).cast("long"))
-    w_in = Window.partitionBy("user_id", "_chunk").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-    inside = seq.withColumn("_prior_in_chunk", F.max("datetime").over(w_in))
-    chunk_max = seq.groupBy("user_id", "_chunk").agg(F.max("datetime").alias("_chunk_max"))
-    w_chunks = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = chunk_max.select("user_id", "_chunk", F.max("_chunk_max").over(w_chunks).alias("_prior_chunks"))
-    return (
-        inside.join(before, ["user_id", "_chunk"], "left")
-        .withColumn("prior_max", F.greatest("_prior_in_chunk", "_prior_chunks"))
-        .drop("_prior_in_chunk", "_prior_chunks", "_chunk")
-    )
+    return prior_max_by_bins(seq, ["user_id"], "_chunk", ["_arrival"], "datetime", "prior_max").drop("_chunk")
 
 
 def late_points(lines: DataFrame, late_dir: str, seen_dir: str, checkpoint: str, allowed_lateness_s: int = 3600) -> StreamingQuery:
