@@ -8,6 +8,8 @@ folder and return the report read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from tracksmith.plans import tables as materialised
 from tracksmith import streaming
 from tracksmith.plans.archive import TrackArchive
 from tracksmith.session import fresh_dir
-from tracksmith.sinks.csv import read_csv_report, write_csv
+from tracksmith.sinks.csv import read_csv_report, run_folder, write_csv
 from tracksmith.sources import tables
+from tracksmith.sources.tables import schema_of
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> TrackArchive:
@@ -175,26 +178,16 @@ def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the trip totals through the CSV sink into a run folder and read them back."""
-    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
-    schema = StructType(
-        [
-            StructField("user_id", StringType()),
-            StructField("label", StringType()),
-            StructField("label_id", LongType()),
-            StructField("total_distance_km", DoubleType()),
-            StructField("total_duration_h", DoubleType()),
-        ]
-    )
-    import datetime as dt
+TRIP_TOTALS_SCHEMA = schema_of(
+    "user_id string, label string, label_id bigint, total_distance_km double, total_duration_h double"
+)
 
-    from tracksmith.sinks.csv import run_folder
 
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the trip totals through the CSV sink into a run folder and read them back."""
     folder = run_folder(fresh_dir(spark, "reports"), "TripTotals", dt.datetime.now(dt.timezone.utc))
     path = write_csv(_archive(spark, tables_dir).trip_totals, f"{folder}/trip_totals", header=True)
-    return read_csv_report(spark, path, schema, header=True)
+    return read_csv_report(spark, path, TRIP_TOTALS_SCHEMA, header=True)
 
 
 def job_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
