@@ -75,6 +75,66 @@ def consecutive_pairs(
     return measured.where(F.col("dist_km").isNotNull() & ~F.isnan("dist_km") & F.col("secs").isNotNull())
 
 
+def next_points(point_groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """Every labelled point with the next point of its trip (NULL on a trip's last point).
+
+    Trips are ordered by (datetime, latitude, longitude); a repeated point's
+    next point is its own copy (rows that tie on the order are identical).  The ``lead`` runs per (trip group, time bin)
+    with bridges between bins, and copies of a group are expanded at the end.
+    """
+    keys = ["user_id", "first_id"]
+    rows = point_groups.select("user_id", "first_id", "copies", "label", "date", *_ORDER)
+    binned = rows.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds))
+    linked = lead_across_bins(binned, keys, "_bin", _ORDER, None, "_next")
+    out = linked.select(
+        "user_id",
+        "label",
+        "first_id",
+        "copies",
+        "latitude",
+        "longitude",
+        "date",
+        "datetime",
+        F.col("_next.latitude").alias("next_latitude"),
+        F.col("_next.longitude").alias("next_longitude"),
+        F.col("_next.datetime").alias("next_datetime"),
+    )
+    return explode_ids(out, "first_id", "copies", "label_id").select(
+        "user_id",
+        "label",
+        "label_id",
+        "latitude",
+        "longitude",
+        "date",
+        "datetime",
+        "next_latitude",
+        "next_longitude",
+        "next_datetime",
+    )
+
+
+def measured_pairs(next_pts: DataFrame) -> DataFrame:
+    """Consecutive moving pairs of each trip with their measures, before invalid measures are dropped.
+
+    ``measures_valid`` says whether the pair survives (distance and hours
+    are numbers); the segments are exactly the rows where it is true.
+    """
+    moving = next_pts.where(
+        F.col("next_datetime").isNotNull()
+        & ((F.col("latitude") != F.col("next_latitude")) | (F.col("longitude") != F.col("next_longitude")))
+    )
+    km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("next_latitude"), F.col("next_longitude"))
+    hours = seconds_between(F.col("datetime"), F.col("next_datetime")) / F.lit(3600.0)
+    measured = moving.withColumn("dist_part_km", km).withColumn("time_part_h", hours)
+    ok = (
+        F.col("dist_part_km").isNotNull()
+        & ~F.isnan("dist_part_km")
+        & F.col("time_part_h").isNotNull()
+        & ~F.isnan("time_part_h")
+    )
+    return measured.withColumn("measures_valid", ok)
+
+
 def moving_pairs(points: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Each user's moving consecutive point pairs, independent of any label."""
     return consecutive_pairs(points, ["user_id"], bin_seconds)

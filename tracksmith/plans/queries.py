@@ -367,3 +367,87 @@ def unlabelled_mode_inference(spark: SparkSession, tables_dir: str) -> DataFrame
     a = _archive(spark, tables_dir)
     unlabelled = trips.unlabelled_points(a.points, a.intervals, a.bin_seconds)
     return modes.unlabelled_mode_inference(unlabelled, a.trip_segments)
+
+
+# The pipeline's individual steps, each exposed over the whole tables.
+
+
+def point_path_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and trajectory ids of every distinct track file path ('' where the path is not a track path)."""
+    from tracksmith.functions.parse import track_path_ids
+
+    paths = tables.read_track_lines(spark, tables_dir).select("path").distinct()
+    user_id, trajectory_id = track_path_ids(F.col("path"))
+    return paths.select("path", user_id.alias("user_id"), trajectory_id.alias("trajectory_id"))
+
+
+def interval_path_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User id of every distinct label file path ('' where the path is not a label path)."""
+    from tracksmith.functions.parse import label_path_user
+
+    paths = tables.read_label_lines(spark, tables_dir).select("path").distinct()
+    return paths.select("path", label_path_user(F.col("path")).alias("user_id"))
+
+
+def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct date text of the track lines with its date (NULL when invalid)."""
+    from tracksmith.functions.parse import parse_date as to_date
+
+    texts = tables.read_track_lines(spark, tables_dir).where(F.col("date_text").isNotNull()).select("date_text").distinct()
+    return texts.select("date_text", to_date(F.col("date_text")).alias("date"))
+
+
+def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct (date text, time text) of the track lines with its instant (NULL when invalid)."""
+    from tracksmith.functions.parse import parse_timestamp as to_instant
+
+    texts = (
+        tables.read_track_lines(spark, tables_dir)
+        .where(F.col("date_text").isNotNull() & F.col("time_text").isNotNull())
+        .select("date_text", "time_text")
+        .distinct()
+    )
+    return texts.select("date_text", "time_text", to_instant(F.col("date_text"), F.col("time_text")).alias("datetime"))
+
+
+def next_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled point with the next point of its trip."""
+    a = _archive(spark, tables_dir)
+    return segments.next_points(a.point_groups, a.bin_seconds)
+
+
+def moving_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive pairs of each trip whose position changes, with distance and hours."""
+    return valid_measures(spark, tables_dir).drop("measures_valid")
+
+
+def valid_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's moving pairs flagged by whether their distance and hours are numbers."""
+    return segments.measured_pairs(next_point(spark, tables_dir))
+
+
+def segment_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments_query(spark, tables_dir).select(
+        "user_id", "label", "label_id", "datetime", "next_datetime", "dist_part_km"
+    )
+
+
+def segment_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments_query(spark, tables_dir).select(
+        "user_id", "label", "label_id", "datetime", "next_datetime", "time_part_h"
+    )
+
+
+def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily statistics report as a DataFrame, in report order, without writing it."""
+    return _archive(spark, tables_dir).daily_statistics()
+
+
+def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip statistics report as a DataFrame, in report order, without writing it."""
+    return _archive(spark, tables_dir).transportation_statistics()
+
+
+def distinct_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mode catalogue as a DataFrame, in binary order, without writing it."""
+    return _archive(spark, tables_dir).transportation_modes()

@@ -511,3 +511,46 @@ FROM s GROUP BY user_id, session"""
 STREAM_MODE_CATALOGUE_SQL = _with(_SCANNED_INTERVALS, _VALID_INTERVALS) + (
     "SELECT label, min(start_ts) AS first_seen FROM valid_intervals GROUP BY label"
 )
+
+POINT_PATH_IDS_SQL = r"""
+SELECT DISTINCT path,
+       regexp_extract(path, '/(\d+)/Trajectory/(\d+)\.plt$', 1) AS user_id,
+       regexp_extract(path, '/(\d+)/Trajectory/(\d+)\.plt$', 2) AS trajectory_id
+FROM track_points"""
+
+INTERVAL_PATH_USER_SQL = r"""
+SELECT DISTINCT path, regexp_extract(path, '/(\d+)/labels\.txt$', 1) AS user_id FROM trip_labels"""
+
+PARSE_DATE_SQL = r"""
+SELECT DISTINCT date_text,
+       CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}')
+            THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS date
+FROM track_points WHERE date_text IS NOT NULL"""
+
+PARSE_TIMESTAMP_SQL = r"""
+SELECT DISTINCT date_text, time_text,
+       CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}') AND regexp_full_match(time_text, '\d{2}:\d{2}:\d{2}')
+            THEN try_strptime(date_text || ' ' || time_text, '%Y-%m-%d %H:%M:%S') END AS datetime
+FROM track_points WHERE date_text IS NOT NULL AND time_text IS NOT NULL"""
+
+NEXT_POINT_SQL = _with(*_SEGMENT_CHAIN) + "SELECT * FROM paired"
+
+VALID_MEASURES_SQL = _with(*_SEGMENT_CHAIN) + """
+SELECT user_id, label, label_id, latitude, longitude, date, datetime, next_latitude, next_longitude, next_datetime,
+       CASE WHEN cosine BETWEEN -1 AND 1 THEN 6371.0 * acos(cosine) ELSE CAST('NaN' AS DOUBLE) END AS dist_part_km,
+       secs / 3600.0 AS time_part_h,
+       cosine BETWEEN -1 AND 1 AS measures_valid
+FROM measured"""
+
+MOVING_PAIRS_SQL = _with(*_SEGMENT_CHAIN) + """
+SELECT user_id, label, label_id, latitude, longitude, date, datetime, next_latitude, next_longitude, next_datetime,
+       CASE WHEN cosine BETWEEN -1 AND 1 THEN 6371.0 * acos(cosine) ELSE CAST('NaN' AS DOUBLE) END AS dist_part_km,
+       secs / 3600.0 AS time_part_h
+FROM measured"""
+
+SEGMENT_DISTANCE_SQL = _with(*_SEGMENT_CHAIN) + (
+    "SELECT user_id, label, label_id, datetime, next_datetime, dist_part_km FROM segments"
+)
+SEGMENT_DURATION_SQL = _with(*_SEGMENT_CHAIN) + (
+    "SELECT user_id, label, label_id, datetime, next_datetime, time_part_h FROM segments"
+)
