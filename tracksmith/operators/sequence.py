@@ -44,30 +44,36 @@ def lead_across_bins(
 
     Rows are ordered by ``order_cols``; ``bin_col`` must never decrease along
     that order within a key (a time bin of the leading timestamp does).  The
-    last row of a key gets NULL.  The per-bin first rows come out of the same
-    window pass as the ``lead``.  ``carry_cols`` defaults to every other
-    column: when both branches read the same columns they read the same
-    shuffle output, so the input is computed and shuffled once.
+    last row of a key gets NULL.  ``carry_cols`` defaults to every other
+    column.
+
+    Each row is packed once into a struct before the window, and both the
+    ``lead`` and the per-bin first rows read only the keys, the order columns
+    and that struct.  The two branches therefore ask for the same shuffle,
+    which Spark computes once and reuses.
     """
     if carry_cols is None:
         carry_cols = [c for c in df.columns if c not in (*keys, bin_col, *order_cols)]
-    df = _placeable(df, keys, bin_col)
     fields = [*order_cols, *carry_cols]
-    row = F.struct(*[F.col(c) for c in fields])
+    packed = _placeable(df, keys, bin_col).select(
+        *keys, bin_col, *order_cols, F.struct(*[F.col(c) for c in fields]).alias("_row")
+    )
     w_in = Window.partitionBy(*keys, bin_col).orderBy(*order_cols)
+    with_lead = packed.withColumn(out, F.lead("_row").over(w_in)).withColumn(
+        "_first_in_bin", F.lag(F.lit(1)).over(w_in).isNull()
+    )
     # A bin's first row is the one without a predecessor.  (A row_number() == 1
     # filter would be planned as a map-side group limit below the shuffle and
     # stop the two branches from sharing it.)
-    with_lead = df.withColumn(out, F.lead(row).over(w_in)).withColumn(
-        "_first_in_bin", F.lag(F.lit(1)).over(w_in).isNull()
-    )
-    firsts = with_lead.where(F.col("_first_in_bin")).select(*keys, bin_col, row.alias("_bin_first"))
+    firsts = with_lead.where(F.col("_first_in_bin")).select(*keys, bin_col, F.col("_row").alias("_bin_first"))
     w_bins = Window.partitionBy(*keys).orderBy(bin_col)
     bridges = firsts.select(*keys, bin_col, F.lead("_bin_first").over(w_bins).alias("_bridge"))
-    return (
-        with_lead.join(bridges, [*keys, bin_col], "left")
-        .withColumn(out, F.coalesce(F.col(out), F.col("_bridge")))
-        .drop("_bridge", "_first_in_bin")
+    joined = with_lead.join(bridges, [*keys, bin_col], "left")
+    return joined.select(
+        *keys,
+        bin_col,
+        *[F.col(f"_row.{c}").alias(c) for c in fields],
+        F.coalesce(F.col(out), F.col("_bridge")).alias(out),
     )
 
 
