@@ -143,12 +143,14 @@ def moving_pairs(points: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> D
 def trip_segments(pairs: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Moving pairs assigned to every trip group whose interval contains both of their points.
 
-    One row per (pair, group); ``copies`` says how many trip ids the group
-    stands for.  The pair side arrives partitioned by (user_id, _bin) from its
+    One row per (pair, group); ``copies`` says how many trips the group
+    stands for, and ``first_id`` its first trip id when the groups are
+    numbered.  The pair side arrives partitioned by (user_id, _bin) from its
     window, so the join shuffles only the interval side.
     """
     p = pairs.alias("p")
     i = interval_bins(groups, bin_seconds).alias("i")
+    ids = ["i.first_id"] if "first_id" in groups.columns else []
     return p.join(
         i,
         (F.col("p.user_id") == F.col("i.user_id"))
@@ -158,7 +160,7 @@ def trip_segments(pairs: DataFrame, groups: DataFrame, bin_seconds: int = DEFAUL
     ).select(
         "p.user_id",
         "i.label",
-        "i.first_id",
+        *ids,
         "i.copies",
         "p.latitude",
         "p.longitude",

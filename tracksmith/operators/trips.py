@@ -28,6 +28,15 @@ DEFAULT_BIN_SECONDS = 3600
 TRIP_ID_COLUMNS = ["user_id", "label_id", "start_ts", "end_ts", "label"]
 
 
+def interval_groups(intervals: DataFrame) -> DataFrame:
+    """Distinct valid intervals with ``copies``, the number of identical lines, and no trip ids.
+
+    Enough for results that never name a trip (daily totals, time profiles):
+    they skip the numbering entirely.
+    """
+    return intervals.groupBy("user_id", "start_ts", "end_ts", "label").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def trip_groups(intervals: DataFrame) -> DataFrame:
     """Distinct valid intervals with ``copies`` and ``first_id``.
 
@@ -36,7 +45,7 @@ def trip_groups(intervals: DataFrame) -> DataFrame:
     consecutive ids too.  Numbering runs per (user, start day) with offsets
     from the user's earlier days, so no task sorts a whole user.
     """
-    groups = intervals.groupBy("user_id", "start_ts", "end_ts", "label").agg(F.count(F.lit(1)).alias("copies"))
+    groups = interval_groups(intervals)
     groups = groups.withColumn("_day", F.floor(F.unix_seconds("start_ts") / 86400).cast("long"))
     numbered = number_rows_by_bins(groups, ["user_id"], "_day", ["start_ts", "end_ts", "label"], "copies", "first_id")
     return numbered.drop("_day")
@@ -50,12 +59,16 @@ def assign_trip_ids(intervals: DataFrame) -> DataFrame:
 def interval_bins(groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Forward intervals (start <= end) exploded over the time bins they cover, as ``_bin``.
 
-    Inverted intervals match no instant and are left out here only.
+    Inverted intervals match no instant and explode to no rows.  (Testing the
+    order inside the generator rather than with a filter keeps the optimizer
+    from pushing that filter into only one branch of the trip numbering,
+    which would stop the branches from sharing one scan.)
     """
-    return groups.where(F.col("start_ts") <= F.col("end_ts")).withColumn(
-        "_bin",
-        F.explode(F.sequence(time_bin(F.col("start_ts"), bin_seconds), time_bin(F.col("end_ts"), bin_seconds))),
+    first, last = time_bin(F.col("start_ts"), bin_seconds), time_bin(F.col("end_ts"), bin_seconds)
+    bins = F.when(F.col("start_ts") <= F.col("end_ts"), F.sequence(first, last)).otherwise(
+        F.array().cast("array<bigint>")
     )
+    return groups.withColumn("_bin", F.explode(bins))
 
 
 def point_group_matches(points: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:

@@ -70,6 +70,11 @@ class TrackArchive:
         """Distinct valid intervals with copies and first trip id."""
         return trips.trip_groups(self.intervals)
 
+    @cached_property
+    def unnumbered_groups(self) -> DataFrame:
+        """Distinct valid intervals with copies, without trip ids."""
+        return trips.interval_groups(self.intervals)
+
     @cached_property
     def trips(self) -> DataFrame:
         """Valid intervals with trip ids."""
@@ -94,6 +99,11 @@ class TrackArchive:
         """Moving pairs per trip group (copies not expanded)."""
         return segments.trip_segments(self.pairs, self.groups, self.bin_seconds)
 
+    @cached_property
+    def mode_segments(self) -> DataFrame:
+        """Moving pairs per interval group without trip ids, for results that never name a trip."""
+        return segments.trip_segments(self.pairs, self.unnumbered_groups, self.bin_seconds)
+
     @cached_property
     def segments(self) -> DataFrame:
         """One row per segment and trip id."""
@@ -105,14 +115,14 @@ class TrackArchive:
 
     @cached_property
     def daily_totals(self) -> DataFrame:
-        return reports.daily_totals(self.trip_segments)
+        return reports.daily_totals(self.mode_segments)
 
     @cached_property
     def trip_totals(self) -> DataFrame:
         return reports.trip_totals(self.trip_segments)
 
     def daily_statistics(self) -> DataFrame:
-        return reports.daily_summary(self.trip_segments)
+        return reports.daily_summary(self.mode_segments)
 
     def transportation_statistics(self) -> DataFrame:
         return reports.trip_summary(self.trip_segments)

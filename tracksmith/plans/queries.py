@@ -245,7 +245,7 @@ def mode_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_users_per_mode_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_users_per_mode_month(_archive(spark, tables_dir).trip_segments)
+    return analytics.approx_users_per_mode_month(_archive(spark, tables_dir).mode_segments)
 
 
 def trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,23 +261,23 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.distance_rollup(_archive(spark, tables_dir).trip_segments)
+    return analytics.distance_rollup(_archive(spark, tables_dir).mode_segments)
 
 
 def monthly_mode_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.monthly_mode_share(_archive(spark, tables_dir).trip_segments)
+    return analytics.monthly_mode_share(_archive(spark, tables_dir).mode_segments)
 
 
 def active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.active_days(_archive(spark, tables_dir).trip_segments)
+    return analytics.active_days(_archive(spark, tables_dir).mode_segments)
 
 
 def cumulative_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.cumulative_distance(_archive(spark, tables_dir).trip_segments)
+    return analytics.cumulative_distance(_archive(spark, tables_dir).mode_segments)
 
 
 def hourly_mode_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.hourly_mode_profile(_archive(spark, tables_dir).trip_segments)
+    return analytics.hourly_mode_profile(_archive(spark, tables_dir).mode_segments)
 
 
 def monthly_trip_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +289,7 @@ def longest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_users_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_users_by_distance(_archive(spark, tables_dir).trip_segments)
+    return analytics.top_users_by_distance(_archive(spark, tables_dir).mode_segments)
 
 
 def co_located_users(spark: SparkSession, tables_dir: str) -> DataFrame:
