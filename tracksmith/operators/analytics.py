@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tracksmith.functions.geo import grid_cell, speed_kmh
 from tracksmith.operators.reports import group_totals
-from tracksmith.operators.sequence import explode_ids
+from tracksmith.operators.sequence import explode_ids, lead_across_bins
 
 # Duration bands of the trip histogram: name and lower bound in minutes, ascending.
 DURATION_BANDS = [("00-05", 0), ("05-15", 5), ("15-30", 15), ("30-60", 30), ("60-120", 60), ("120+", 120)]
@@ -447,5 +447,40 @@ __all__ = [
     "trip_endpoints",
     "trip_idle_time",
     "trip_sample",
+    "trip_segment_gaps",
     "trip_speeds",
 ]
+
+
+def trip_segment_gaps(trip_segs: DataFrame, bin_seconds: int = 3600) -> DataFrame:
+    """Per trip: its moving segments and the longest pause between one segment's end and the next one's start.
+
+    A pause is time inside the trip with no moving segment: a stop, a
+    dropped stationary stretch or a signal loss.  Consecutive segments are
+    linked with a time-binned ``lead`` per trip group, so a long trip never
+    sorts in one task.  Trips with a single segment have no pause (NULL);
+    among equally long pauses the earliest is reported.
+    """
+    keys = ["user_id", "first_id"]
+    segs = trip_segs.select(
+        "user_id", "first_id", "copies", "label", "datetime", "next_datetime"
+    ).withColumn("_bin", F.floor(F.unix_seconds("datetime") / bin_seconds).cast("long"))
+    linked = lead_across_bins(segs, keys, "_bin", ["datetime", "next_datetime"], ["label", "copies"], "_after")
+    pauses = linked.select(
+        "user_id",
+        "first_id",
+        "copies",
+        "label",
+        "next_datetime",
+        (F.unix_seconds("_after.datetime") - F.unix_seconds("next_datetime")).alias("pause_s"),
+    )
+    per_group = pauses.groupBy("user_id", "label", "first_id", "copies").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.max("pause_s").alias("max_pause_s"),
+        F.max_by("next_datetime", F.struct(F.col("pause_s"), -F.unix_seconds("next_datetime"))).alias(
+            "max_pause_start"
+        ),
+    )
+    return explode_ids(per_group, "first_id", "copies", "label_id").select(
+        "user_id", "label", "label_id", "segments", "max_pause_s", "max_pause_start"
+    )

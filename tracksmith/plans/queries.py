@@ -292,6 +292,10 @@ def top_users_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.top_users_by_distance(_archive(spark, tables_dir).mode_segments)
 
 
+def trip_segment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trip_segment_gaps(_archive(spark, tables_dir).trip_segments)
+
+
 def co_located_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.co_located_users(_archive(spark, tables_dir).points)
 

@@ -554,3 +554,16 @@ SEGMENT_DISTANCE_SQL = _with(*_SEGMENT_CHAIN) + (
 SEGMENT_DURATION_SQL = _with(*_SEGMENT_CHAIN) + (
     "SELECT user_id, label, label_id, datetime, next_datetime, time_part_h FROM segments"
 )
+
+TRIP_SEGMENT_GAPS_SQL = _with(*_SEGMENT_CHAIN) + """
+, p AS (
+  SELECT user_id, label, label_id, next_datetime,
+         epoch(lead(datetime) OVER (PARTITION BY user_id, label, label_id ORDER BY datetime, next_datetime))
+           - epoch(next_datetime) AS pause_s
+  FROM segments
+)
+, m AS (SELECT user_id, label, label_id, count(*) AS segments, max(pause_s) AS max_pause FROM p GROUP BY 1, 2, 3)
+SELECT m.user_id, m.label, m.label_id, m.segments, CAST(m.max_pause AS BIGINT) AS max_pause_s,
+       (SELECT min(p.next_datetime) FROM p WHERE p.user_id = m.user_id AND p.label = m.label
+          AND p.label_id = m.label_id AND p.pause_s = m.max_pause) AS max_pause_start
+FROM m"""
