@@ -174,3 +174,20 @@ def test_mode_classifier_holds_out_users_and_beats_the_majority(spark):
     assert len(rows) == sum(1 for t in trips if t.user_id in test_users)
     accuracy = sum(r.label == r.predicted for r in rows) / len(rows)
     assert accuracy >= 0.5
+
+
+def test_user_home_places_match_a_plain_count(spark):
+    folder = data_dir("sf0.1")
+    stays = Q.stay_points(spark, folder).collect()
+    places = {(r.user_id, r.trajectory_id, r.arrive): r.place_key for r in Q.location_clusters(spark, folder).collect()}
+    counts = {}
+    for s in stays:
+        night = s.arrive.hour < 5 or s.leave.hour < 5 or s.leave.date() > s.arrive.date()
+        if night:
+            key = (s.user_id, places[(s.user_id, s.trajectory_id, s.arrive)])
+            counts[key] = counts.get(key, 0) + 1
+    want = {}
+    for (user, place), n in sorted(counts.items(), key=lambda kv: (kv[0][0], -kv[1], kv[0][1])):
+        want.setdefault(user, (place, n))
+    got = {r.user_id: (r.place_key, r.night_stays) for r in Q.user_home_places(spark, folder).collect()}
+    assert got == want

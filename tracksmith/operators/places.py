@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 )
 
 from tracksmith.functions.geo import EARTH_RADIUS_KM, haversine_km
-from tracksmith.session import ensure_checkpoint_dir
+from tracksmith.session import ensure_checkpoint_dir, materialize
 
 STAY_SCHEMA = StructType(
     [
@@ -169,15 +169,9 @@ def location_clusters(spark: SparkSession, stays: DataFrame, link_m: float = 100
     through a chain, form one place.  ``place_key`` is the smallest member key
     ``user_id|trajectory_id|arrive`` and ``place_size`` the number of members."""
     link_km = link_m / 1000.0
-    keyed = stays.select(
-        "user_id",
-        "trajectory_id",
-        "arrive",
-        "latitude",
-        "longitude",
-        F.concat_ws(
-            "|", F.col("user_id"), F.col("trajectory_id"), F.date_format("arrive", "yyyy-MM-dd HH:mm:ss")
-        ).alias("id"),
+    key = F.concat_ws("|", F.col("user_id"), F.col("trajectory_id"), F.date_format("arrive", "yyyy-MM-dd HH:mm:ss"))
+    keyed = materialize(
+        spark, stays.select("user_id", "trajectory_id", "arrive", "latitude", "longitude", key.alias("id"))
     )
     homes = _ecef_cells(keyed, link_km)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
@@ -211,3 +205,35 @@ def location_clusters(spark: SparkSession, stays: DataFrame, link_m: float = 100
         .join(sizes, "label")
         .select("user_id", "trajectory_id", "arrive", "place_size", F.col("label").alias("place_key"))
     )
+
+
+def _utc(ts):
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def user_home_places(stays: DataFrame, places: DataFrame, night_end_hour: int = 5) -> DataFrame:
+    """Per user, the place holding most of their night stays: stays overlapping 00:00 to ``night_end_hour`` UTC.
+
+    A stay overlaps a night when it starts or ends before ``night_end_hour``
+    or runs past midnight.  Ties go to the smaller place key.  The ranking is
+    over one row per (user, place), a table far smaller than the stays.
+    """
+    arrive, leave = _utc(F.col("arrive")), _utc(F.col("leave"))
+    night = stays.where(
+        (F.hour(arrive) < night_end_hour) | (F.hour(leave) < night_end_hour) | (F.to_date(leave) > F.to_date(arrive))
+    )
+    per_place = (
+        night.join(places.select("user_id", "trajectory_id", "arrive", "place_key"), ["user_id", "trajectory_id", "arrive"])
+        .groupBy("user_id", "place_key")
+        .agg(
+            F.count(F.lit(1)).alias("night_stays"),
+            F.avg("latitude").alias("latitude"),
+            F.avg("longitude").alias("longitude"),
+        )
+    )
+    w = Window.partitionBy("user_id").orderBy(F.desc("night_stays"), "place_key")
+    return (
+        per_place.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select("user_id", "place_key", "night_stays", "latitude", "longitude")
+    )

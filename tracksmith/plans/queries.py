@@ -18,7 +18,7 @@ from tracksmith.plans import jobs
 from tracksmith.plans import tables as materialised
 from tracksmith import streaming
 from tracksmith.plans.archive import TrackArchive
-from tracksmith.session import fresh_dir
+from tracksmith.session import fresh_dir, materialize
 from tracksmith.sinks.csv import read_csv_report, run_folder, write_csv
 from tracksmith.sources import tables
 from tracksmith.sources.tables import schema_of
@@ -311,6 +311,11 @@ def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.location_clusters(spark, places.stay_points(_archive(spark, tables_dir).points))
 
 
+def user_home_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stays = materialize(spark, places.stay_points(_archive(spark, tables_dir).points))
+    return places.user_home_places(stays, places.location_clusters(spark, stays))
+
+
 # Streaming jobs, run until the available input is consumed, then read back.
 
 

@@ -50,3 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when the context has no directory yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/tracksmith/checkpoints")
+
+
+def materialize(spark: SparkSession, df):
+    """Write ``df`` once as a checkpoint in the shared folder and return it with its lineage cut.
+
+    For small derived tables read several times (stay points, component
+    labels), so they are computed once and survive lost executors.
+    """
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
