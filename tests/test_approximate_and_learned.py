@@ -191,3 +191,17 @@ def test_user_home_places_match_a_plain_count(spark):
         want.setdefault(user, (place, n))
     got = {r.user_id: (r.place_key, r.night_stays) for r in Q.user_home_places(spark, folder).collect()}
     assert got == want
+
+
+def test_unlabelled_mode_inference_covers_every_unlabelled_point(spark):
+    folder = data_dir("odd")
+    guessed = Q.unlabelled_mode_inference(spark, folder).collect()
+    unlabelled = Q.unlabelled_points(spark, folder).collect()
+
+    def key(r):
+        return (r.user_id, r.trajectory_id, r.datetime, r.latitude, r.longitude)
+
+    assert sorted(map(key, guessed)) == sorted(map(key, unlabelled))
+    modes = {r.label.strip().lower() for r in Q.trip_totals(spark, folder).collect()}
+    assert {r.predicted_mode for r in guessed} - {None} <= modes
+    assert any(r.predicted_mode is not None for r in guessed)
