@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksmith import streaming
+from tracksmith.functions import parse
 from tracksmith.operators import analytics, modes, places, quality, segments, trips
 from tracksmith.plans import jobs
 from tracksmith.plans import tables as materialised
-from tracksmith import streaming
 from tracksmith.plans.archive import TrackArchive
 from tracksmith.session import fresh_dir, materialize
 from tracksmith.sinks.csv import read_csv_report, run_folder, write_csv
@@ -383,40 +384,34 @@ def unlabelled_mode_inference(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def point_path_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User and trajectory ids of every distinct track file path ('' where the path is not a track path)."""
-    from tracksmith.functions.parse import track_path_ids
-
     paths = tables.read_track_lines(spark, tables_dir).select("path").distinct()
-    user_id, trajectory_id = track_path_ids(F.col("path"))
+    user_id, trajectory_id = parse.track_path_ids(F.col("path"))
     return paths.select("path", user_id.alias("user_id"), trajectory_id.alias("trajectory_id"))
 
 
 def interval_path_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User id of every distinct label file path ('' where the path is not a label path)."""
-    from tracksmith.functions.parse import label_path_user
-
     paths = tables.read_label_lines(spark, tables_dir).select("path").distinct()
-    return paths.select("path", label_path_user(F.col("path")).alias("user_id"))
+    return paths.select("path", parse.label_path_user(F.col("path")).alias("user_id"))
 
 
 def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct date text of the track lines with its date (NULL when invalid)."""
-    from tracksmith.functions.parse import parse_date as to_date
-
     texts = tables.read_track_lines(spark, tables_dir).where(F.col("date_text").isNotNull()).select("date_text").distinct()
-    return texts.select("date_text", to_date(F.col("date_text")).alias("date"))
+    return texts.select("date_text", parse.parse_date(F.col("date_text")).alias("date"))
 
 
 def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct (date text, time text) of the track lines with its instant (NULL when invalid)."""
-    from tracksmith.functions.parse import parse_timestamp as to_instant
-
     texts = (
         tables.read_track_lines(spark, tables_dir)
         .where(F.col("date_text").isNotNull() & F.col("time_text").isNotNull())
         .select("date_text", "time_text")
         .distinct()
     )
-    return texts.select("date_text", "time_text", to_instant(F.col("date_text"), F.col("time_text")).alias("datetime"))
+    return texts.select(
+        "date_text", "time_text", parse.parse_timestamp(F.col("date_text"), F.col("time_text")).alias("datetime")
+    )
 
 
 def next_point(spark: SparkSession, tables_dir: str) -> DataFrame:
