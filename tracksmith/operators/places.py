@@ -16,8 +16,11 @@ by checkpoints in the cluster's shared folder.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,6 +35,10 @@ from pyspark.sql.types import (
 from tracksmith.functions.geo import EARTH_RADIUS_KM, haversine_km
 from tracksmith.session import ensure_checkpoint_dir, materialize
 
+# The per-file stay scan runs in Python workers.  Its functions travel with
+# the task by value, so executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STAY_SCHEMA = StructType(
     [
         StructField("user_id", StringType()),
