@@ -253,11 +253,16 @@ def _near_bitmaps(percent: int) -> Callable:
 
 
 def _apart_in_tile(percent: int) -> Callable:
-    """Pairs of a probe and a member of one tile that are in different groups and may be at the threshold."""
+    """Pairs of a probe and a member of one tile that are in different groups and may be at the threshold.
+
+    A pair that meets in several n-grams is reported by the first of those only.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         column = {k: table.column(k).to_numpy() for k in ("probe", "set_id", "component", "n_shingles")}
         bitmaps = [np.frombuffer(x, np.uint64) for x in table.column("bitmap").to_pylist()]
+        runs, earlier = table.column("runs").to_pylist(), {}
+        this = table.column("run")[0].as_py()
         widths = np.array([len(x) for x in bitmaps])
         probes, members = np.flatnonzero(column["probe"]), np.flatnonzero(~column["probe"])
         found: list[np.ndarray] = []
@@ -269,7 +274,9 @@ def _apart_in_tile(percent: int) -> Callable:
                     continue
                 near = _may_reach(percent, bitmaps[i], column["n_shingles"][i], wall, column["n_shingles"][own])
                 near &= column["component"][own] != column["component"][i]
-                ids = column["set_id"][own[near]]
+                before = earlier[i] if i in earlier else earlier.setdefault(i, {r for r in runs[i] if r < this})
+                first = [j for j in own[near] if before.isdisjoint(runs[j])]
+                ids = column["set_id"][first]
                 x = np.full(len(ids), column["set_id"][i])
                 found.append(np.stack([np.minimum(x, ids), np.maximum(x, ids)], 1))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
@@ -434,6 +441,11 @@ def _still_apart(spark: SparkSession, product: DataFrame, grouped: DataFrame, pe
         )
     )
     members = stored(spark, members.join(runs, "run"), "ngram_apart")
+    described = (
+        members.groupBy("set_id")
+        .agg(F.collect_set("run").alias("runs"))  # at most as many as the set has deciding n-grams
+        .join(grouped.select("set_id", "n_shingles", "bitmap"), "set_id")
+    )
     spread = F.xxhash64("set_id")
 
     def tiles(probe: bool) -> DataFrame:
@@ -450,7 +462,7 @@ def _still_apart(spark: SparkSession, product: DataFrame, grouped: DataFrame, pe
     return (
         tiles(True)
         .unionByName(tiles(False))
-        .join(grouped.select("set_id", "n_shingles", "bitmap"), "set_id")
+        .join(described, "set_id")
         .groupBy("run", "rows", "columns")
         .applyInArrow(_apart_in_tile(percent), "a long, b long")
         .distinct()

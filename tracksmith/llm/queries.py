@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
+from tracksmith.llm.token_archive import read_token_archive, write_token_archive
+from tracksmith.session import fresh_dir
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the size of its 5-word shingle set and its group of near duplicates."""
     return ngram_jaccard_groups(_table(spark, tables, "documents"))
+
+
+def archived_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place, length and checksum in a token archive written and read back."""
+    path = fresh_dir(spark, "token_archive")
+    write_token_archive(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), path)
+    return read_token_archive(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
