@@ -19,10 +19,10 @@ import numpy as np
 CHUNK_CHARS = 1_000_000  # text cut into pieces at once; a longer text is a chunk of its own
 KEPT_PIECES = 300_000  # encoded pieces that a worker remembers before it starts afresh
 
-# Letters and numbers of the Latin blocks up to U+024F.
-LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
+# Letters and numbers of the Latin blocks up to U+017F.
+LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾"
 # Texts of these characters only are cut here: Latin, general punctuation and plain white space.
-_COVERED = re.compile(r"[\t\n\r\x20-\x7e\xa0-ɏ‐-‧]*")
+_COVERED = re.compile(r"[\t\n\r\x20-\x7e\xa0-ſ‐-‧]*")
 
 Ragged = tuple[np.ndarray, np.ndarray]  # all ids, and where each item's begin
 

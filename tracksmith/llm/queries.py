@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksmith.llm.lexicon import decode_ids, encode_with_lexicon
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
 from tracksmith.llm.token_archive import read_token_archive, write_token_archive
 from tracksmith.session import fresh_dir
@@ -32,3 +33,15 @@ def archived_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return read_token_archive(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's word-level BPE ids and their decoded text, as counts and digests."""
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    encoded = encode_with_lexicon(_table(spark, tables, "documents"), tokenizer)
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
