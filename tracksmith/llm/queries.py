@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksmith.llm.fertility import quality_rules
 from tracksmith.llm.lexicon import decode_ids, encode_with_lexicon
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
 from tracksmith.llm.token_archive import read_token_archive, write_token_archive
@@ -45,3 +46,8 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text and token measures, and whether the quality rules keep it."""
+    return quality_rules(_table(spark, tables, "documents"), _tokenizer("piece_bpe_32k.model"))

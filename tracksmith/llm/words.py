@@ -1,7 +1,7 @@
 """Words and word shingles of whole batches of texts, as NumPy arrays.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return; ``A-Z`` count as ``a-z``.  Words and shingles are
+feed and carriage return.  Words and shingles are
 named by 64-bit hashes computed for all texts of a batch at once, so nothing
 loops over words in Python.
 """
@@ -18,10 +18,11 @@ CHUNK_BYTES = 1 << 20  # text processed at once; a longer text is a chunk of its
 
 _SEED = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUES = _SEED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
 _BYTE_VALUES[_SEPARATOR] = 0
+_LOWER_VALUES = _BYTE_VALUES.copy()
+_LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 _powers = np.ones(1, np.uint64)
@@ -73,8 +74,11 @@ def power_table(length: int) -> np.ndarray:
     return _powers
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of a chunk of texts; texts end words even without white space between them."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
+    """The words of a chunk of texts; texts end words even without white space between them.
+
+    With ``lower``, ``A-Z`` count as ``a-z``.
+    """
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = ~_SEPARATOR[data]
@@ -86,7 +90,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, np.zeros(len(offsets), np.int64))
-    values = _BYTE_VALUES[data]
+    values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
     spans = np.diff(starts, append=n)
     place = np.arange(starts[0], n) - np.repeat(starts, spans)
     values = values[starts[0] :] * power_table(int(spans.max()))[place]
