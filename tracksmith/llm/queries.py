@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tracksmith.llm.fertility import quality_rules
 from tracksmith.llm.lexicon import decode_ids, encode_with_lexicon
+from tracksmith.llm.licences import find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
+from tracksmith.llm.pseudonyms import pseudonymise
 from tracksmith.llm.token_archive import read_token_archive, write_token_archive
+from tracksmith.llm.warc_archive import read_archive, write_archive
 from tracksmith.session import fresh_dir
 
+PSEUDONYM_KEY = "change this key in production"
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -51,3 +56,20 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text and token measures, and whether the quality rules keep it."""
     return quality_rules(_table(spark, tables, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the personal data in its text replaced by pseudonyms of the same format."""
+    return pseudonymise(_table(spark, tables, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+
+
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sentence of a document that states a known licence."""
+    return find_licences(_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """What each page's record says after an archive of all pages is written and read back."""
+    path = fresh_dir(spark, "warc_archive")
+    write_archive(_table(spark, tables, "pages"), path)
+    return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
