@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksmith.llm.decontaminate import with_benchmark_matches
 from tracksmith.llm.fertility import quality_rules
 from tracksmith.llm.lexicon import decode_ids, encode_with_lexicon
 from tracksmith.llm.licences import find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
 from tracksmith.llm.pseudonyms import pseudonymise
 from tracksmith.llm.token_archive import read_token_archive, write_token_archive
+from tracksmith.llm.toxicity import held_out, train_toxicity, with_toxicity
 from tracksmith.llm.warc_archive import read_archive, write_archive
 from tracksmith.session import fresh_dir
 
+TOXIC_SCORE = 0.7  # a document is toxic from this score on
 PSEUDONYM_KEY = "change this key in production"
 
 
@@ -73,3 +76,23 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     path = fresh_dir(spark, "warc_archive")
     write_archive(_table(spark, tables, "pages"), path)
     return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out third."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    labels = _table(spark, tables, "labels").where(~held_out(F.col("doc_id")))
+    scored = with_toxicity(docs, train_toxicity(docs, labels))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark passage that a document holds, with its edits."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = with_benchmark_matches(docs, _table(spark, tables, "benchmark"))
+    return found.select("doc_id", F.explode("benchmark_matches").alias("match")).select("doc_id", "match.*")

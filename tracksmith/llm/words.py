@@ -20,6 +20,7 @@ _SEED = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUES = _SEED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
+_NO_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _BYTE_VALUES[_SEPARATOR] = 0
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
@@ -74,20 +75,43 @@ def power_table(length: int) -> np.ndarray:
     return _powers
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """The words of a chunk of texts; texts end words even without white space between them.
-
-    With ``lower``, ``A-Z`` count as ``a-z``.
-    """
+def word_bounds(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of each run of bytes that are not separators; texts end runs, too."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     starting = inside[1:-1] & ~inside[:-2]
     ending = inside[1:-1] & ~inside[2:]
     bounds = offsets[(offsets > 0) & (offsets < n)]
     starting[bounds] = inside[1:-1][bounds]
     ending[bounds - 1] = inside[1:-1][bounds - 1]
-    starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
+    return np.flatnonzero(starting), np.flatnonzero(ending) + 1
+
+
+def split_letters(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Runs of letters, for use with ``prefix_hashes``; their own hashes are not computed."""
+    starts, ends = word_bounds(data, offsets, _NO_LETTER)
+    return Words(np.zeros(0, np.uint64), starts, ends, np.searchsorted(starts, offsets))
+
+
+def prefix_hashes(data: np.ndarray, words: Words, size: int) -> np.ndarray:
+    """A hash of each word's first ``size`` bytes, ``A-Z`` as ``a-z``; it also depends on ``size``."""
+    lengths = np.minimum(words.ends - words.starts, size)
+    ends = np.cumsum(lengths)
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
+    values = _LOWER_VALUES[data[np.repeat(words.starts, lengths) + place]] * power_table(int(lengths.max()))[place]
+    return mix(np.add.reduceat(values, ends - lengths) + np.uint64(size))
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
+    """The words of a chunk of texts; texts end words even without white space between them.
+
+    With ``lower``, ``A-Z`` count as ``a-z``.
+    """
+    n = len(data)
+    starts, ends = word_bounds(data, offsets, _SEPARATOR)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, np.zeros(len(offsets), np.int64))
     values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
