@@ -12,6 +12,7 @@ from tracksmith.llm.fertility import quality_rules
 from tracksmith.llm.lexicon import decode_ids, encode_with_lexicon
 from tracksmith.llm.licences import find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
+from tracksmith.llm.passages import repeated_passages
 from tracksmith.llm.pseudonyms import pseudonymise
 from tracksmith.llm.token_archive import read_token_archive, write_token_archive
 from tracksmith.llm.toxicity import held_out, train_toxicity, with_toxicity
@@ -96,3 +97,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     found = with_benchmark_matches(docs, _table(spark, tables, "benchmark"))
     return found.select("doc_id", F.explode("benchmark_matches").alias("match")).select("doc_id", "match.*")
+
+
+def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every passage of 50 words or more that also occurs, exactly or nearly, in another document."""
+    return repeated_passages(_table(spark, tables, "documents"))
