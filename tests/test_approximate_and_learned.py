@@ -6,7 +6,7 @@ import math
 from itertools import groupby
 
 import pytest
-from conftest import data_dir, duck
+from table_sets import data_dir, duck
 from lines import point_line, track_path, write_tables
 
 from tracksmith.operators.places import find_stays

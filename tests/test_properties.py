@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import data_dir
+from table_sets import data_dir
 
 from tracksmith.plans import queries as Q
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from table_sets import data_dir
 from lines import label_line, label_path, point_line, track_path
 
 from tracksmith import streaming

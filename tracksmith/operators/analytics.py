@@ -236,12 +236,15 @@ def mode_speed_percentiles(trip_segs: DataFrame, bucket_kmh: float = 0.5) -> Dat
     )
 
 
-def approx_users_per_mode_month(trip_segs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per mode and calendar month, by HyperLogLog++ sketches."""
+def approx_users_per_mode_month(trip_segs: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate distinct users per mode and calendar month, by theta sketches of 2**``log_size`` entries.
+
+    Counts below the sketch size are exact.
+    """
     return (
         trip_segs.select("label", F.trunc("date", "month").alias("month"), "user_id")
         .groupBy("label", "month")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("users"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_size)).cast("long").alias("users"))
     )
 
 

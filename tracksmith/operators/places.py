@@ -9,9 +9,7 @@ and distributes the files.
 Places are the connected components of stay points linked when they lie
 within a distance of each other.  Candidate links come from a self-join on a
 3-D grid of Earth-centred coordinates (no longitude wrap or polar squeeze),
-followed by an exact great-circle test; components come from iterative
-minimum-label propagation, a few small joins per round, with the lineage cut
-by checkpoints in the cluster's shared folder.
+followed by an exact great-circle test.
 """
 
 from __future__ import annotations
@@ -33,7 +31,8 @@ from pyspark.sql.types import (
 )
 
 from tracksmith.functions.geo import EARTH_RADIUS_KM, haversine_km
-from tracksmith.session import ensure_checkpoint_dir, materialize
+from tracksmith.operators.components import connected_components
+from tracksmith.session import materialize
 
 # The per-file stay scan runs in Python workers.  Its functions travel with
 # the task by value, so executors need numpy and pandas but not this package.
@@ -146,31 +145,6 @@ def _ecef_cells(df: DataFrame, cell_km: float) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Minimum-label propagation: every node labelled with the smallest node id of its component.
-
-    ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (either direction).
-    Each round is a join and a group-by; the loop stops when a round changes
-    no label.  Checkpoints in the shared folder keep the plan short.
-    """
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), F.col("label").alias("offer"))
-        updated = (
-            labels.join(offers.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new_label"), "label")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    return labels
-
-
 def location_clusters(spark: SparkSession, stays: DataFrame, link_m: float = 100.0) -> DataFrame:
     """Each stay point with the place it belongs to: stays within ``link_m`` of each other, directly or
     through a chain, form one place.  ``place_key`` is the smallest member key
@@ -205,7 +179,8 @@ def location_clusters(spark: SparkSession, stays: DataFrame, link_m: float = 100
         .where(haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= link_km)
         .select("src", "dst")
     )
-    labels = connected_components(spark, keyed.select("id"), edges)
+    linked = connected_components(spark, edges, "src", "dst").withColumnRenamed("node", "id")
+    labels = keyed.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("place_size"))
     return (
         keyed.join(labels, "id")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tracksmith.functions.geo import great_circle_km, seconds_between, speed_kmh, time_bin
 from tracksmith.operators.sequence import explode_ids, lead_across_bins
-from tracksmith.operators.trips import DEFAULT_BIN_SECONDS, interval_bins
+from tracksmith.operators.trips import DEFAULT_BIN_SECONDS, interval_bins, with_time_keys
 
 SEGMENT_COLUMNS = [
     "user_id",
@@ -53,8 +53,9 @@ def consecutive_pairs(
     distance is a number; adds ``dist_km`` and ``secs`` (whole seconds).
     The result keeps ``_bin``, the time bin of the first point.
     """
-    distinct = points.select(*keys, *extra, *_ORDER).distinct()
-    binned = distinct.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds))
+    binned = points.select(*keys, *extra, *_ORDER).withColumn("_bin", time_bin(F.col("datetime"), bin_seconds))
+    # Repeats are dropped after the shuffle that the window needs anyway.
+    binned = binned.repartition(*keys, "_bin").distinct()
     linked = lead_across_bins(binned, keys, "_bin", _ORDER, None, "_next")
     pairs = linked.where(F.col("_next").isNotNull()).select(
         *keys,
@@ -148,7 +149,7 @@ def trip_segments(pairs: DataFrame, groups: DataFrame, bin_seconds: int = DEFAUL
     numbered.  The pair side arrives partitioned by (user_id, _bin) from its
     window, so the join shuffles only the interval side.
     """
-    p = pairs.alias("p")
+    p = with_time_keys(pairs, groups, bin_seconds).alias("p")
     i = interval_bins(groups, bin_seconds).alias("i")
     ids = ["i.first_id"] if "first_id" in groups.columns else []
     return p.join(

@@ -24,6 +24,8 @@ from tracksmith.operators.sequence import explode_ids, lead_across_bins, number_
 
 # Width of the time bins that partition the interval join and point windows.
 DEFAULT_BIN_SECONDS = 3600
+# Bins in a block, and the number from which join keys stand for blocks; no date reaches that bin.
+BLOCK_BINS, FIRST_BLOCK_KEY = 4096, 1 << 40
 
 TRIP_ID_COLUMNS = ["user_id", "label_id", "start_ts", "end_ts", "label"]
 
@@ -56,19 +58,45 @@ def assign_trip_ids(intervals: DataFrame) -> DataFrame:
     return explode_ids(trip_groups(intervals), "first_id", "copies", "label_id").select(*TRIP_ID_COLUMNS)
 
 
+def _hours(groups: DataFrame, bin_seconds: int):
+    return time_bin(F.col("start_ts"), bin_seconds), time_bin(F.col("end_ts"), bin_seconds)
+
+
 def interval_bins(groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
-    """Forward intervals (start <= end) exploded over the time bins they cover, as ``_bin``.
+    """Forward intervals (start <= end) exploded over the time keys they cover, as ``_bin``.
+
+    A key is a time bin, or a whole block of ``BLOCK_BINS`` bins inside the interval, so an interval of
+    centuries takes thousands of rows instead of millions.  Each instant of an interval lies in one of its
+    keys.  ``with_time_keys`` gives the other side of the join the same keys.
 
     Inverted intervals match no instant and explode to no rows.  (Testing the
     order inside the generator rather than with a filter keeps the optimizer
     from pushing that filter into only one branch of the trip numbering,
     which would stop the branches from sharing one scan.)
     """
-    first, last = time_bin(F.col("start_ts"), bin_seconds), time_bin(F.col("end_ts"), bin_seconds)
-    bins = F.when(F.col("start_ts") <= F.col("end_ts"), F.sequence(first, last)).otherwise(
-        F.array().cast("array<bigint>")
+    first, last = _hours(groups, bin_seconds)
+    none = F.array().cast("array<bigint>")
+    block, end = F.ceil(first / BLOCK_BINS).cast("long"), F.floor((last + 1) / BLOCK_BINS).cast("long")
+    pieces = F.concat(
+        F.when(first < block * BLOCK_BINS, F.sequence(first, block * BLOCK_BINS - 1)).otherwise(none),
+        F.sequence(block + FIRST_BLOCK_KEY, end + FIRST_BLOCK_KEY - 1),
+        F.when(end * BLOCK_BINS <= last, F.sequence(end * BLOCK_BINS, last)).otherwise(none),
     )
-    return groups.withColumn("_bin", F.explode(bins))
+    keys = F.when(last - first >= 2 * BLOCK_BINS, pieces).otherwise(F.sequence(first, last))
+    return groups.withColumn("_bin", F.explode(F.when(F.col("start_ts") <= F.col("end_ts"), keys).otherwise(none)))
+
+
+def with_time_keys(rows: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """``rows`` with a time bin ``_bin`` ready to be joined with ``interval_bins(groups)`` on it.
+
+    Rows also need the key of their block when some interval has whole blocks, which is looked up here.
+    Then each row appears once for either key, and matches each interval under one of them only.
+    """
+    first, last = _hours(groups, bin_seconds)
+    if groups.where(last - first >= 2 * BLOCK_BINS).select("start_ts").isEmpty():
+        return rows
+    block = F.floor(F.col("_bin") / BLOCK_BINS).cast("long") + FIRST_BLOCK_KEY
+    return rows.withColumn("_bin", F.explode(F.array("_bin", block)))
 
 
 def point_group_matches(points: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
@@ -77,7 +105,8 @@ def point_group_matches(points: DataFrame, groups: DataFrame, bin_seconds: int =
     Bounds are inclusive.  One row per (point row, group); ``copies`` says how
     many trip ids the group stands for.
     """
-    p = points.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds)).alias("p")
+    p = points.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds))
+    p = with_time_keys(p, groups, bin_seconds).alias("p")
     i = interval_bins(groups, bin_seconds).alias("i")
     return p.join(
         i,
@@ -132,19 +161,23 @@ def _point_instants(points: DataFrame, bin_seconds: int) -> DataFrame:
 def unlabelled_points(points: DataFrame, intervals: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Valid points inside no valid interval of their user (the rows the reports lose)."""
     spans = interval_bins(intervals.select("user_id", "start_ts", "end_ts").distinct(), bin_seconds).alias("i")
-    p = points.withColumn("_bin", time_bin(F.col("datetime"), bin_seconds)).alias("p")
-    return p.join(
-        spans,
-        (F.col("p.user_id") == F.col("i.user_id"))
-        & (F.col("p._bin") == F.col("i._bin"))
-        & F.col("p.datetime").between(F.col("i.start_ts"), F.col("i.end_ts")),
-        "left_anti",
-    ).select("user_id", "trajectory_id", "date", "datetime", "latitude", "longitude")
+    hour = time_bin(F.col("datetime"), bin_seconds)
+    block = F.floor(hour / BLOCK_BINS).cast("long") + FIRST_BLOCK_KEY
+    keys = [hour] if with_time_keys(spans, intervals, bin_seconds) is spans else [hour, block]
+    for key in keys:  # a row stays only when no interval holds it under either key
+        points = points.withColumn("_bin", key).alias("p").join(
+            spans,
+            (F.col("p.user_id") == F.col("i.user_id"))
+            & (F.col("p._bin") == F.col("i._bin"))
+            & F.col("p.datetime").between(F.col("i.start_ts"), F.col("i.end_ts")),
+            "left_anti",
+        )
+    return points.select("user_id", "trajectory_id", "date", "datetime", "latitude", "longitude")
 
 
 def label_coverage(points: DataFrame, groups: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Per user: valid points, how many lie in at least one interval and in two or more, and the share."""
-    inst = _point_instants(points, bin_seconds).alias("p")
+    inst = with_time_keys(_point_instants(points, bin_seconds), groups, bin_seconds).alias("p")
     i = interval_bins(groups, bin_seconds).alias("i")
     hits = (
         inst.join(
@@ -154,7 +187,7 @@ def label_coverage(points: DataFrame, groups: DataFrame, bin_seconds: int = DEFA
             & F.col("p.datetime").between(F.col("i.start_ts"), F.col("i.end_ts")),
             "left",
         )
-        .groupBy(F.col("p.user_id").alias("user_id"), F.col("p._bin"), F.col("p.datetime"), F.col("p.n").alias("n"))
+        .groupBy(F.col("p.user_id").alias("user_id"), F.col("p.datetime"), F.col("p.n").alias("n"))
         .agg(F.coalesce(F.sum("i.copies"), F.lit(0)).alias("k"))
     )
     per_user = hits.groupBy("user_id").agg(
@@ -181,23 +214,24 @@ def interval_conflicts(trips: DataFrame, bin_seconds: int = 86400) -> DataFrame:
 
     ``duplicate``: same start, end and label; ``touching``: they share one
     instant only; ``overlapping``: otherwise.  The self-join runs on
-    (user, bin) and each pair is reported only from the bin where its overlap
-    begins, so it appears once.
+    (user, time key) and finds each pair where its overlap begins, so it
+    appears once.
     """
     fwd = trips.where(F.col("start_ts") <= F.col("end_ts"))
-    exploded = fwd.withColumn(
-        "_bin",
-        F.explode(F.sequence(time_bin(F.col("start_ts"), bin_seconds), time_bin(F.col("end_ts"), bin_seconds))),
+    # Of two trips that share time, the later one starts inside the earlier one.
+    starts = with_time_keys(fwd.withColumn("_bin", time_bin(F.col("start_ts"), bin_seconds)), fwd, bin_seconds)
+    later = starts.alias("l").join(
+        interval_bins(fwd, bin_seconds).alias("e"),
+        (F.col("l.user_id") == F.col("e.user_id"))
+        & (F.col("l._bin") == F.col("e._bin"))
+        & F.col("l.start_ts").between(F.col("e.start_ts"), F.col("e.end_ts"))
+        & ((F.col("e.start_ts") < F.col("l.start_ts")) | (F.col("e.label_id") < F.col("l.label_id")))
+        & (F.col("e.label_id") != F.col("l.label_id")),
     )
-    a, b = exploded.alias("a"), exploded.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.user_id") == F.col("b.user_id"))
-        & (F.col("a._bin") == F.col("b._bin"))
-        & (F.col("a.label_id") < F.col("b.label_id"))
-        & (F.col("a.start_ts") <= F.col("b.end_ts"))
-        & (F.col("b.start_ts") <= F.col("a.end_ts"))
-        & (F.col("a._bin") == time_bin(F.greatest(F.col("a.start_ts"), F.col("b.start_ts")), bin_seconds)),
+    first = F.col("e.label_id") < F.col("l.label_id")
+    trip = [F.struct(*(f"{side}.{c}" for c in TRIP_ID_COLUMNS)) for side in ("e", "l")]
+    pairs = later.select(
+        F.when(first, trip[0]).otherwise(trip[1]).alias("a"), F.when(first, trip[1]).otherwise(trip[0]).alias("b")
     )
     kind = (
         F.when(

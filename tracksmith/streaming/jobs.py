@@ -60,17 +60,15 @@ def stream_lines(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet line files arriving in ``source_dir`` as a stream (only names matching ``glob``).
+    """Parquet line files arriving in ``source_dir`` as a stream (only files and folders matching ``glob``).
 
     Files that appear in the folder later are picked up by later batches;
     ``max_files_per_trigger`` bounds how many one batch takes.
     """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}" if glob else source_dir)
 
 
 def stream_track_lines(spark: SparkSession, source_dir: str, glob: str | None = "track_points*.parquet", **kw) -> DataFrame:
@@ -155,9 +153,11 @@ def hourly_activity_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def point_sessions(lines: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes") -> StreamingQuery:
-    """Per-user activity sessions (no pause of ``gap`` or more), re-emitted whole as lines arrive."""
+def point_sessions(lines: DataFrame, out_dir: str, checkpoint: str, gap_seconds: int = 1800) -> StreamingQuery:
+    """Per-user activity sessions (no pause of ``gap_seconds`` or more), re-emitted whole as lines arrive."""
     points = _valid_points_stream(lines)
+    # A session window also joins fixes exactly one gap apart, and times are whole seconds.
+    gap = f"{gap_seconds - 1} seconds"
     agg = points.groupBy("user_id", F.session_window("datetime", gap).alias("s")).agg(
         F.min("datetime").alias("session_start"), F.max("datetime").alias("session_end"), F.count(F.lit(1)).alias("points")
     )
