@@ -261,8 +261,7 @@ def _apart_in_tile(percent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         column = {k: table.column(k).to_numpy() for k in ("probe", "set_id", "component", "n_shingles")}
         bitmaps = [np.frombuffer(x, np.uint64) for x in table.column("bitmap").to_pylist()]
-        runs, earlier = table.column("runs").to_pylist(), {}
-        this = table.column("run")[0].as_py()
+        runs, this = table.column("runs"), table.column("run")[0].as_py()
         widths = np.array([len(x) for x in bitmaps])
         probes, members = np.flatnonzero(column["probe"]), np.flatnonzero(~column["probe"])
         found: list[np.ndarray] = []
@@ -274,9 +273,10 @@ def _apart_in_tile(percent: int) -> Callable:
                     continue
                 near = _may_reach(percent, bitmaps[i], column["n_shingles"][i], wall, column["n_shingles"][own])
                 near &= column["component"][own] != column["component"][i]
-                before = earlier[i] if i in earlier else earlier.setdefault(i, {r for r in runs[i] if r < this})
-                first = [j for j in own[near] if before.isdisjoint(runs[j])]
-                ids = column["set_id"][first]
+                if not near.any():
+                    continue
+                before = {r for r in runs[int(i)].as_py() if r < this}
+                ids = column["set_id"][[j for j in own[near] if before.isdisjoint(runs[int(j)].as_py())]]
                 x = np.full(len(ids), column["set_id"][i])
                 found.append(np.stack([np.minimum(x, ids), np.maximum(x, ids)], 1))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
