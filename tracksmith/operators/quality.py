@@ -8,6 +8,8 @@ from the same predicates as the scans, in one pass over the lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,11 +94,11 @@ def intervals_from_lines(label_lines: DataFrame) -> DataFrame:
     return valid_intervals(scan_intervals(label_lines))
 
 
-def classify_track_lines(track_lines: DataFrame) -> DataFrame:
+def classify_track_lines(track_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every track line with its typed point columns and ``reason``: NULL when valid, else the first failure.
 
     Reasons, in order: ``not_track_file``, ``unreadable``, ``no_user``,
-    ``bad_time``, ``out_of_range``.
+    ``bad_time``, ``out_of_range``.  Columns named in ``keep`` are passed on.
     """
     lat = parse_number(F.col("latitude"))
     lon = parse_number(F.col("longitude"))
@@ -113,6 +115,7 @@ def classify_track_lines(track_lines: DataFrame) -> DataFrame:
         parse_timestamp(F.col("date_text"), F.col("time_text")).alias("_datetime"),
         lat.alias("_lat"),
         lon.alias("_lon"),
+        *keep,
     )
     reason = (
         F.when(~is_track_file(F.col("path")), F.lit("not_track_file"))
@@ -127,9 +130,9 @@ def classify_track_lines(track_lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def split_track_lines(track_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid points, rejected raw lines with reason) from one classification of the lines."""
-    classified = classify_track_lines(track_lines)
+def split_track_lines(track_lines: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(valid points with the columns ``keep``, rejected raw lines with reason) from one classification."""
+    classified = classify_track_lines(track_lines, keep)
     valid = classified.where(F.col("reason").isNull()).select(
         F.col("_user_id").alias("user_id"),
         F.col("_trajectory_id").alias("trajectory_id"),
@@ -137,6 +140,7 @@ def split_track_lines(track_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_datetime").alias("datetime"),
         F.col("_lat").alias("latitude"),
         F.col("_lon").alias("longitude"),
+        *keep,
     )
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "path", "latitude", "longitude", "date_text", "time_text", "reason"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracksmith import streaming
 from tracksmith.functions import parse
-from tracksmith.operators import analytics, modes, places, quality, segments, trips
+from tracksmith.operators import analytics, modes, places, quality, segments, travel, trips
 from tracksmith.plans import jobs
 from tracksmith.plans import tables as materialised
 from tracksmith.plans.archive import TrackArchive
@@ -48,12 +48,21 @@ def valid_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _archive(spark, tables_dir).intervals
 
 
+def _quarantined(spark: SparkSession, valid: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Write the valid and the rejected rows side by side, and read the rejected ones back."""
+    root = fresh_dir(spark, "validated")
+    valid.write.parquet(f"{root}/valid")
+    rejected.write.parquet(f"{root}/rejected")
+    return spark.read.schema(rejected.schema).parquet(f"{root}/rejected")
+
+
 def rejected_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.rejected_points(tables.read_track_lines(spark, tables_dir))
+    return _quarantined(spark, *quality.split_track_lines(tables.read_track_lines(spark, tables_dir)))
 
 
 def rejected_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.rejected_intervals(tables.read_label_lines(spark, tables_dir))
+    lines = tables.read_label_lines(spark, tables_dir)
+    return _quarantined(spark, quality.intervals_from_lines(lines), quality.rejected_intervals(lines))
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +171,11 @@ def stage_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stage_preview(_archive(spark, tables_dir).transportation_statistics())
 
 
+def debug_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five rows of every stage and of the result of all three report jobs."""
+    return jobs.debug_previews(_archive(spark, tables_dir))
+
+
 def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the trip statistics job in debug mode; list each written folder with its rows read back."""
     run = _run_report(spark, tables_dir, jobs.TRANSPORTATION_STATISTICS_JOB, debug=True)
@@ -301,6 +315,19 @@ def co_located_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.co_located_users(_archive(spark, tables_dir).points)
 
 
+def journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _archive(spark, tables_dir)
+    return travel.journeys(a.groups, a.trip_segments)
+
+
+def habitual_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return travel.habitual_routes(spark, _archive(spark, tables_dir).point_groups)
+
+
+def publishable_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return travel.publishable_flows(spark, trip_endpoints(spark, tables_dir))
+
+
 # Places.
 
 

@@ -567,3 +567,70 @@ SELECT m.user_id, m.label, m.label_id, m.segments, CAST(m.max_pause AS BIGINT) A
        (SELECT min(p.next_datetime) FROM p WHERE p.user_id = m.user_id AND p.label = m.label
           AND p.label_id = m.label_id AND p.pause_s = m.max_pause) AS max_pause_start
 FROM m"""
+
+JOURNEYS_SQL = _with(*_SEGMENT_CHAIN, _TRIP_TOTALS, """
+forward AS (
+  SELECT *, max(end_ts) OVER (PARTITION BY user_id ORDER BY start_ts, end_ts, label_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended
+  FROM trips WHERE start_ts <= end_ts
+)""", """
+placed AS (
+  SELECT *, sum(CASE WHEN start_ts <= ended + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY user_id ORDER BY start_ts, end_ts, label_id) AS journey
+  FROM forward
+)""", """
+changes AS (
+  SELECT *, lag(label) OVER (PARTITION BY user_id, journey ORDER BY start_ts, end_ts, label_id) AS label_before
+  FROM placed
+)""") + """
+SELECT c.user_id, min(start_ts) AS journey_start, max(end_ts) AS journey_end, count(*) AS trips,
+       string_agg(c.label, '>' ORDER BY start_ts, end_ts, c.label_id)
+         FILTER (WHERE label_before IS DISTINCT FROM c.label) AS modes,
+       coalesce(sum(total_distance_km), 0.0) AS km, coalesce(sum(total_s), 0) / 3600.0 AS moving_h
+FROM changes c LEFT JOIN trip_totals t ON c.user_id = t.user_id AND c.label_id = t.label_id
+GROUP BY c.user_id, journey"""
+
+_FLOW_CELLS = "[" + ", ".join(
+    f"CAST(floor({place} * {{n}}) AS INTEGER)" for place in ("origin_lat", "origin_lon", "dest_lat", "dest_lon")
+) + "]"
+_FLOWS = "SELECT {n} AS cells_per_degree, c{n}[1], c{n}[2], c{n}[3], c{n}[4], trips, users FROM flows{n}"
+_FLOW_STEP = """
+flows{n} AS (
+  SELECT c{n}, count(*) AS trips, count(DISTINCT user_id) AS users FROM {source} GROUP BY c{n} HAVING users >= 5
+),
+left{n} AS (SELECT * FROM {source} ANTI JOIN flows{n} USING (c{n}))"""
+PUBLISHABLE_FLOWS_SQL = _with(
+    *_POINT_CHAIN,
+    *_INTERVAL_CHAIN,
+    _LABELLED,
+    _ENDPOINTS,
+    "\nends AS (SELECT user_id, "
+    + ", ".join(f"{_FLOW_CELLS.format(n=n)} AS c{n}" for n in (100, 10, 1))
+    + " FROM endpoints)",
+    _FLOW_STEP.format(n=100, source="ends"),
+    _FLOW_STEP.format(n=10, source="left100"),
+    _FLOW_STEP.format(n=1, source="left10"),
+) + " UNION ALL ".join(_FLOWS.format(n=n) for n in (100, 10, 1))
+
+HABITUAL_ROUTES_SQL = _with(*_POINT_CHAIN, *_INTERVAL_CHAIN, _LABELLED, """
+ground AS (
+  SELECT DISTINCT user_id, label_id, label, floor(latitude * 200) AS a, floor(longitude * 200) AS b FROM labelled
+)""", """
+sizes AS (SELECT user_id, label_id, label, count(*) AS cells FROM ground GROUP BY ALL)""", """
+shared AS (
+  SELECT x.user_id, x.label_id AS l, y.label_id AS r, count(*) AS n
+  FROM ground x JOIN ground y ON x.user_id = y.user_id AND x.a = y.a AND x.b = y.b GROUP BY ALL
+)""", """
+alike AS (
+  SELECT s.user_id, l, r FROM shared s
+  JOIN sizes x ON s.user_id = x.user_id AND l = x.label_id
+  JOIN sizes y ON s.user_id = y.user_id AND r = y.label_id
+  WHERE 2 * n >= x.cells + y.cells - n
+)""", """
+reach AS (
+  SELECT * FROM alike
+  UNION SELECT p.user_id, p.l, q.r FROM reach p JOIN alike q ON p.user_id = q.user_id AND p.r = q.l
+)""").replace("WITH", "WITH RECURSIVE", 1) + """
+SELECT s.user_id, s.label_id, s.label, min(r) AS route_id, count(*) AS trips, any_value(cells) AS cells
+FROM reach JOIN sizes s ON reach.user_id = s.user_id AND l = s.label_id
+GROUP BY s.user_id, s.label_id, s.label HAVING count(*) >= 2"""

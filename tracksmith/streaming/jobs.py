@@ -194,11 +194,11 @@ def mode_catalogue_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def _prior_max_by_arrival(points: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
     """Per row, the user's largest event time among rows that arrived earlier in the same batch.
 
-    Arrival order is the row order of the input; the running maximum is split
-    by chunks of arrival order so no task orders a whole user.
+    Arrival order is that of the files' modification times and names, then of the rows in a file
+    (``_arrival``); the running maximum is split by chunks of rows so no task orders a whole user.
     """
-    seq = points.withColumn("_arrival", F.monotonically_increasing_id())
-    seq = seq.withColumn("_chunk", F.floor(F.col("_arrival") / chunk_rows).cast("long"))
+    chunk = F.struct("_arrival.file_time", "_arrival.file", F.floor(F.col("_arrival.row") / chunk_rows).alias("chunk"))
+    seq = points.withColumn("_chunk", chunk)
     return prior_max_by_bins(seq, ["user_id"], "_chunk", ["_arrival"], "datetime", "prior_max").drop("_chunk")
 
 
@@ -213,7 +213,7 @@ def late_points(lines: DataFrame, late_dir: str, seen_dir: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        points = split_track_lines(batch)[0]
+        points = split_track_lines(batch, keep=["_arrival"])[0]
         ranked = _prior_max_by_arrival(points)
         if batch_id > 0:
             seen = spark.read.schema(SEEN_SCHEMA).parquet(_batch_path(seen_dir, batch_id - 1))
@@ -241,4 +241,9 @@ def late_points(lines: DataFrame, late_dir: str, seen_dir: str, checkpoint: str,
             )
         _write_batch(seen_now, seen_dir, batch_id)
 
-    return _run(lines, checkpoint, handle)
+    arrival = F.struct(
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    return _run(lines.withColumn("_arrival", arrival), checkpoint, handle)
