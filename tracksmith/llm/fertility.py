@@ -20,6 +20,7 @@ from tracksmith.llm.storage import stored
 from tracksmith.llm.words import shingle_hashes, split_words, text_chunks
 
 WINDOW = 8  # words in a window that counts as repeated
+DEALS = 256  # copies of a language's band, so that no task judges a whole language
 BLANK = " \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 
@@ -164,9 +165,11 @@ def quality_rules(
         & (F.col("byte_share") <= F.col("most_bytes"))
         & (F.col("token_entropy") >= F.col("least_entropy"))
     )
+    # Most documents may share a language, so each is dealt to one of many copies of its band.
+    bands = by_length.join(by_language, "language").withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    dealt = measured.withColumn("deal", F.pmod(F.xxhash64("doc_id", "n_tokens", "word_chars"), F.lit(DEALS)).cast("int"))
     return (
-        measured.join(by_language, "language", "left")
-        .join(by_length, ["language", "length_class"], "left")
+        dealt.join(bands, ["language", "length_class", "deal"], "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
-        .drop("language", "length_class", "least_chars", "most_bytes", "least_entropy")
+        .drop("language", "length_class", "deal", "least_chars", "most_bytes", "least_entropy")
     )
