@@ -19,7 +19,17 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksmith.llm.pieces import LETTERS, NUMBERS, Ragged, encode_texts, load_tokenizer, ragged, remembered, take
+from tracksmith.llm.pieces import (
+    LETTERS,
+    NUMBERS,
+    Ragged,
+    each_once,
+    encode_texts,
+    load_tokenizer,
+    ragged,
+    remembered,
+    take,
+)
 from tracksmith.session import shared_dir
 
 LEXICON_WORDS = 32_768  # words compiled; all others are merged when met, with the same ids
@@ -159,7 +169,7 @@ def _encode_words(definition, lexicon_file: str) -> Callable:
 
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for at, (ids, first) in encode_texts(texts, cut_lower, of_pieces, tokenizer):
+            for at, (ids, first) in encode_texts(texts, cut_lower, each_once(of_pieces), tokenizer):
                 ids, n = ids.astype("<u4"), len(first) - 1
                 yield pa.RecordBatch.from_arrays(
                     [

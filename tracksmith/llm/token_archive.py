@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracksmith.llm.pieces import LETTERS, NUMBERS, encode_texts, load_tokenizer, ragged, remembered, take
+from tracksmith.llm.pieces import LETTERS, NUMBERS, PieceTable, encode_texts, load_tokenizer
 from tracksmith.llm.storage import stored
 
 LANE = 128  # tokens between two checkpoints
@@ -42,7 +42,7 @@ _PIECES = re.compile(
 def _encode_documents(definition, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
-        of_pieces = remembered(lambda x: [e.ids for e in tokenizer.encode_batch_fast(x, add_special_tokens=False)])
+        of_pieces = PieceTable(lambda x: [e.ids for e in tokenizer.encode_batch_fast(x, add_special_tokens=False)])
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for at, (ids, first) in encode_texts(texts, _PIECES.findall, of_pieces, tokenizer):
