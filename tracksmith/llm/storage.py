@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tracksmith.session import fresh_dir
 
 
-def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+def stored(spark: SparkSession, df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and return a DataFrame that reads it.
 
     The rows are computed once, and any executor can read them again after another is lost.
     """
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

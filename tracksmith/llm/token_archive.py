@@ -1,7 +1,7 @@
 """Token ids of a corpus in compact files: canonical Huffman codes in independent blocks.
 
-An archive is a Parquet table with a row per block, beside a table with the code.  A block holds
-whole documents.  Its payload is their ids as Huffman codes, and every ``LANE`` tokens a checkpoint
+An archive is a Parquet table with a row per block, beside small tables with the code and with the number
+of ids before each part.  A block holds whole documents.  Its payload is their ids as Huffman codes, and every ``LANE`` tokens a checkpoint
 names the bit where decoding can start.  Blocks need nothing but the code to be read, so readers take
 any of them in any order, and a lost task repeats its own blocks only.
 
@@ -29,7 +29,7 @@ PART_ROWS = 1 << 16  # documents in one sorted part of a large archive
 MAX_BITS = 16
 
 _BLOCKS = (
-    "part int, block int, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, payload binary"
+    "part int, block int, before long, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, payload binary"
 )
 
 
@@ -161,8 +161,8 @@ def _compress_documents(code) -> Callable:
 
 
 def _gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put sorted documents together into blocks."""
-    part, block, held, size = None, 0, [], 0
+    """Put sorted documents together into blocks; ``before`` counts the ids of a part's earlier blocks."""
+    part, block, before, held, size = None, 0, 0, [], 0
 
     def done() -> pa.RecordBatch:
         starts = np.concatenate([[0], np.cumsum([len(row["payload"]) for row in held])]) * 8
@@ -171,19 +171,21 @@ def _gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             [
                 pa.array([part], pa.int32()),
                 pa.array([block], pa.int32()),
+                pa.array([before], pa.int64()),
                 pa.array([[row["doc_id"] for row in held]], pa.list_(pa.int64())),
                 pa.array([[row["n"] for row in held]], pa.list_(pa.int64())),
                 pa.array([lanes], pa.list_(pa.int64())),
                 pa.array([b"".join(row["payload"] for row in held)], pa.binary()),
             ],
-            ["part", "block", "doc_ids", "n_tokens", "checkpoints", "payload"],
+            ["part", "block", "before", "doc_ids", "n_tokens", "checkpoints", "payload"],
         )
 
     for batch in batches:
         for row in batch.to_pylist():
             if held and (row["part"] != part or size >= BLOCK_BYTES):
                 yield done()
-                block = block + 1 if row["part"] == part else 0
+                same = row["part"] == part
+                block, before = (block + 1, before + sum(x["n"] for x in held)) if same else (0, 0)
                 held, size = [], 0
             part = row["part"]
             held.append(row)
@@ -236,6 +238,7 @@ def write_token_archive(docs: DataFrame, tokenizer_file: str, path: str, end_id:
             _encode_documents(definition, end_id), "doc_id long, ids binary"
         ),
         "token_ids",
+        "zstd",
     )
     counts = encoded.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = sorted((row["id"], row["n"]) for row in counts.collect())  # at most the vocabulary
@@ -259,6 +262,10 @@ def write_token_archive(docs: DataFrame, tokenizer_file: str, path: str, end_id:
         .mapInArrow(_gather_blocks, _BLOCKS)
         .write.parquet(f"{path}/blocks")
     )
+    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").select("part", F.explode("n_tokens").alias("n"))
+    parts = blocks.groupBy("part").agg(F.sum("n").alias("n"))  # a row per part; parts are far fewer than documents
+    parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
+    parts.coalesce(1).write.parquet(f"{path}/parts")
 
 
 def _decode_documents(code) -> Callable:
@@ -272,12 +279,11 @@ def _decode_documents(code) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([row["part"]] * len(n), pa.int32()),
-                        pa.array([row["block"]] * len(n), pa.int32()),
-                        pa.array(ends - n, pa.int64()),
+                        pa.array(row["before"] + ends - n, pa.int64()),
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(ends - n, ends, strict=True)], pa.binary()),
                     ],
-                    ["part", "block", "before", "doc_id", "ids"],
+                    ["part", "before", "doc_id", "ids"],
                 )
 
     return run
@@ -291,12 +297,6 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     order = np.argsort(ids)
     code = spark.sparkContext.broadcast((ids[order], np.array([row["bits"] for row in code], np.int64)[order]))
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-    sizes = blocks.select("part", "block", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))  # a row per part; parts are far fewer than documents
-    parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
-    within = F.sum("n").over(Window.partitionBy("part").orderBy("block")) - F.col("n")
-    starts = sizes.select("part", "block", within.alias("block_start")).join(parts, "part")
-    docs = blocks.mapInArrow(_decode_documents(code), "part int, block int, before long, doc_id long, ids binary")
-    return docs.join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("part_start") + F.col("block_start") + F.col("before")).alias("start"), "ids"
-    )
+    docs = blocks.mapInArrow(_decode_documents(code), "part int, before long, doc_id long, ids binary")
+    parts = spark.read.schema("part int, part_start long").parquet(f"{path}/parts")
+    return docs.join(parts, "part").select("doc_id", (F.col("part_start") + F.col("before")).alias("start"), "ids")
