@@ -43,6 +43,12 @@ def test_parsing_is_strict(spark):
     assert got[4][:4] == (None, None, None, 100.0)
 
 
+def test_java_literals_are_not_numbers(spark):
+    texts = ["39.9d", "12f", "12.D ", "0x1p3", "39.9", "-1.5E3 ", None]
+    got = spark.createDataFrame([(t,) for t in texts], "n string").select(parse_number(F.col("n")).alias("n")).collect()
+    assert [row["n"] for row in got] == [None, None, None, None, 39.9, -1500.0, None]
+
+
 def test_path_ids(spark):
     paths = [
         "/a/Data/0200/Trajectory/20190301081512.plt",

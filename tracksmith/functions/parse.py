@@ -26,13 +26,17 @@ DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 TIME_LAYOUT = r"^\d{2}:\d{2}:\d{2}\z"
 LABEL_TIME_LAYOUT = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\z"
 
+# Numbers only Java reads: a digit or point with a type suffix at the end, or base 16.
+JAVA_LITERAL = r"[0-9.][dDfF][\x00-\x20]*\z|[xX]"
+
 
 def parse_number(text: Column) -> Column:
     """Text to double, ignoring surrounding white space; NULL when not a number.
 
-    ``NaN`` parses to NaN, which range checks later reject.
+    ``NaN`` parses to NaN, which range checks later reject.  Java's literals with a type suffix (``39.9d``)
+    or in base 16 (``0x1p3``), which a cast accepts, are not numbers here.
     """
-    return F.trim(text).try_cast("double")
+    return F.when(~text.rlike(JAVA_LITERAL), F.trim(text).try_cast("double"))
 
 
 def parse_date(date_text: Column) -> Column:
