@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksmith.llm.pieces import remembered, take
@@ -20,6 +20,7 @@ from tracksmith.llm.storage import stored
 from tracksmith.llm.words import shingle_hashes, split_words, text_chunks
 
 WINDOW = 8  # words in a window that counts as repeated
+MANY = 30  # documents of a length class that are enough for a limit of its own
 DEALS = 256  # copies of a language's band, so that no task judges a whole language
 BLANK = " \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -117,9 +118,28 @@ def measure_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def _low_end(measure: str, width: float, least: float) -> F.Column:
-    """``width`` times the distance from the median to the lower quartile, at least ``least``, below the median."""
-    quartile, median = (F.percentile_approx(measure, q, 10_000) for q in (0.25, 0.5))
-    return median - F.greatest(width * (median - quartile), F.lit(least))
+    """``width`` times the distance from the median to the upper quartile, at least ``least``, below the median.
+
+    Junk lies below the median, so even much of it does not widen the band.
+    """
+    median, quartile = (F.percentile_approx(measure, q, 10_000) for q in (0.5, 0.75))
+    return median - F.greatest(width * (quartile - median), F.lit(least))
+
+
+def _borrowed(by_length: DataFrame) -> DataFrame:
+    """Entropy limits where classes of few documents take that of the nearest shorter class of many.
+
+    Without one, the nearest longer class counts, less the most that entropy can fall with length: one bit for
+    half the tokens, which is two classes.  A language without large classes keeps its own limits.
+    """
+    large = F.when(F.col("n") >= MANY, F.struct("length_class", "least_entropy"))
+    order = Window.partitionBy("language").orderBy("length_class")
+    shorter = F.last(large, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    longer = F.first(large, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    limits = by_length.withColumns({"shorter": shorter, "longer": longer})
+    fall = (F.col("longer.length_class") - F.col("length_class")) / 2
+    least = F.coalesce("shorter.least_entropy", F.col("longer.least_entropy") - fall, "least_entropy")
+    return limits.select("language", "length_class", least.alias("least_entropy"))
 
 
 def quality_rules(
@@ -139,7 +159,7 @@ def quality_rules(
     * its tokens have far less entropy than those of documents of about its length, or
     * more than a twentieth of its tokens, beyond what is usual, are single bytes.
 
-    "Far" is ``width`` times the distance from the median to the lower quartile, with a least distance, so
+    "Far" is ``width`` times the distance from the median to the upper quartile, with a least distance, so
     a language with few documents rejects hardly any.  Bands come from all documents.
     """
     spark = docs.sparkSession
@@ -159,7 +179,10 @@ def quality_rules(
         _low_end("chars_per_token", width, 0.2).alias("least_chars"),
         (F.percentile_approx("byte_share", 0.5) + 0.05).alias("most_bytes"),
     )
-    by_length = judged.groupBy("language", "length_class").agg(_low_end("token_entropy", width, 0.3).alias("least_entropy"))
+    by_length = judged.groupBy("language", "length_class").agg(
+        _low_end("token_entropy", width, 0.3).alias("least_entropy"), F.count("*").alias("n")
+    )
+    by_length = _borrowed(by_length)
     fits = (
         (F.col("chars_per_token") >= F.col("least_chars"))
         & (F.col("byte_share") <= F.col("most_bytes"))
