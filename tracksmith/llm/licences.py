@@ -1,6 +1,6 @@
 """Licence statements in documents, by likeness to known ones.
 
-Each sentence is normalised to lower-case words and compared with licence templates by the Dice coefficient
+Each sentence, also one that runs over several lines, is normalised to lower-case words and compared with licence templates by the Dice coefficient
 of their word bigrams.  Everything is a column expression.  Two exact tests keep the comparison rare: a text
 must hold a word that some template cannot miss, and a template is a candidate only when its number of
 bigrams allows the threshold.
@@ -8,9 +8,47 @@ bigrams allows the threshold.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Short licences in full, and the headers and openings of long ones.
+LICENCE_TEXTS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+        the Software.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met:
+        Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+        Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
+        form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "Apache-2.0": """Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version.""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
+        any later version.""",
+    "LGPL-3.0": """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version.""",
+}
+
 # Sentences by which texts state their licence, by SPDX identifier where there is one.
 LICENCE_SENTENCES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -36,7 +74,16 @@ LICENCE_SENTENCES = [
     ("All rights reserved", "All rights reserved."),
 ]
 
-SENTENCE_END = r"\n|(?<=[.?:;])\s+"
+# A semicolon ends a short notice, but not the sentence of a licence.
+LINE_END = r"\n|(?<=[.?:;])\s+"
+SENTENCE_END = r"\n[^\p{L}\p{N}\n]*\n|(?<=[.?:])\s+"
+
+
+def licence_templates() -> list[tuple[str, str]]:
+    """The known sentences and those of the licence texts, with their licence."""
+    texts = [(name, x) for name, text in LICENCE_TEXTS.items() for x in re.split(r"(?<=[.:])\n", text)]
+    # "free software:" is followed by a space and stays inside its sentence here, but ends one in documents.
+    return LICENCE_SENTENCES + [(name, x.split("free software: ")[-1]) for name, x in texts]
 
 
 def normalised_words(text: Column) -> Column:
@@ -72,14 +119,16 @@ def needed_words(pairs: list[str], threshold: float) -> set[str]:
 def find_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """(doc_id, licence, passage, dice) for each sentence of a text that is like a licence template.
 
-    Sentences end at line breaks and after closing punctuation.  Of several templates the likeliest counts,
+    Sentences end after closing punctuation and at empty lines.  Each line of one is compared, too, and reported
+    by itself when it is like a template.  Of several templates the likeliest counts,
     then the first by name.  A NULL or empty text has none; a sentence that occurs twice is reported twice.
     """
-    known = [(name, _template_bigrams(text)) for name, text in templates or LICENCE_SENTENCES]
+    known = [(name, _template_bigrams(text)) for name, text in templates or licence_templates()]
     triggers = sorted(set().union(*(needed_words(pairs, threshold) for _, pairs in known)))
     trigger = rf"(?i)(?<![\p{{L}}\p{{N}}])({'|'.join(triggers)})(?![\p{{L}}\p{{N}}])"
+    over_lines = F.filter(F.split("text", SENTENCE_END), lambda x: x.contains("\n") | x.rlike(r";\s"))
     sentences = docs.where(F.col("text").rlike(trigger)).select(
-        "doc_id", F.explode(F.split("text", SENTENCE_END)).alias("passage")
+        "doc_id", F.explode(F.concat(F.split("text", LINE_END), over_lines)).alias("passage")
     )
     sentences = sentences.where(F.col("passage").rlike(trigger)).withColumn("pairs", bigrams(normalised_words(F.col("passage"))))
 
