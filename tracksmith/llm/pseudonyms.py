@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, DAYS = "1900-01-01", (150, 487)  # 150 * 487 days: up to 2100-01-01
 
-_BEFORE, _AFTER = r"(?<![\p{L}\d.,+-])", r"(?![\p{L}\d-]|[.,]\d)"
+_BEFORE, _AFTER = r"(?<![\p{L}\d.+-])", r"(?![\p{L}\d-]|\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "secret": r"(?<![\p{L}\d])(?=\d*[A-Fa-f])[A-Fa-f\d]{32,128}+(?![\p{L}\d])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
-    "date": rf"{_BEFORE}(?:19|20)\d\d-\d\d-\d\d{_AFTER}",
+    "date": rf"{_BEFORE}(?:19|20)\d\d-\d\d-\d\d(?:(?=[Tt]\d\d)|{_AFTER})",
     "ssn": rf"{_BEFORE}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{_AFTER}",
     "ip": rf"{_BEFORE}{_OCTET}(?:\.{_OCTET}){{3}}{_AFTER}",
     "card": rf"{_BEFORE}(?:\d{{13,19}}|\d{{4}}(?: \d{{4}}){{3}}|\d{{4}}(?:-\d{{4}}){{3}}){_AFTER}",
+    # Phone numbers without a country code: North American ones, then those that begin with 0.
+    "national": rf"{_BEFORE}(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{{4}}"
+    rf"|(?:\(0\d{{2,4}}\) ?|0\d{{2,4}}[ /-])\d{{3,4}}[ -]?\d{{3,4}}|0\d(?:[ .-]\d\d){{4}}){_AFTER}",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -101,6 +104,13 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(country, _in_format(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
 
 
+def _national(value: Column, key: str) -> Column:
+    """As ``_phone``, so that a number has the same digits with and without its country code."""
+    prefix = F.regexp_extract(value, r"^(?:1[ .-]|\(?0)?", 0)
+    rest = F.substring(value, F.length(prefix) + 1, 64)
+    return F.concat(prefix, _in_format(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
+
+
 def _date(value: Column, key: str) -> Column:
     day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
     moved = feistel(F.floor(day / DAYS[1]), day % DAYS[1], *(F.lit(n).cast("long") for n in DAYS), key, "date")
@@ -152,6 +162,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole("date"), _date(value, key))
         .when(whole("ssn"), _ssn(value, key))
         .when(whole("ip"), _ip(value, key))
+        .when(whole("national"), _national(value, key))
         .otherwise(_card(value, key))
     )
 
@@ -159,8 +170,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; rows, order and other columns stay.
 
-    Handles card numbers with a right check digit, phone numbers with a country code, IPv4 addresses, US
-    social security numbers, ISO dates that exist, e-mail addresses (their domain stays) and hexadecimal
+    Handles card numbers with a right check digit, phone numbers with a country code or in common
+    national formats, IPv4 addresses, US social security numbers, ISO dates that exist, e-mail addresses (their domain stays) and hexadecimal
     secrets.  ``key`` must be kept secret; the same key gives the same pseudonyms in every run.  A NULL text
     stays NULL, and a text without personal data is unchanged.
     """
