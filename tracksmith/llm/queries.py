@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksmith.llm.centroids import vector_clusters
+from tracksmith.llm.codebooks import vector_codes
 from tracksmith.llm.decontaminate import with_benchmark_matches
 from tracksmith.llm.fertility import quality_rules
+from tracksmith.llm.fingerprints import edit_sensitivity
 from tracksmith.llm.lexicon import decode_ids, encode_with_lexicon
 from tracksmith.llm.licences import find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
@@ -102,3 +105,18 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every passage of 50 words or more that also occurs, exactly or nearly, in another document."""
     return repeated_passages(_table(spark, tables, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as sixteen codebook numbers, with the squared error that this leaves."""
+    return vector_codes(_table(spark, tables, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector with its cluster and its squared distance to the centroid."""
+    return vector_clusters(_table(spark, tables, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited version and of the next document."""
+    return edit_sensitivity(spark, _table(spark, tables, "documents"))
