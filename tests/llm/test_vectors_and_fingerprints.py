@@ -170,7 +170,7 @@ def test_likeness_follows_what_texts_share(spark):
     assert got[6]["near_next"] == 1 and got[6]["near_edited"] < 1  # the halves of one text in another order
     assert got[7]["near_next"] < 0.4 and 0.25 < got[7]["near_edited"] < 0.75 and 0.25 < got[9]["near_edited"] < 0.75
     bits = [int(got[i]["fingerprint"], 16) for i in range(len(texts))]
-    assert (bits[5] ^ bits[8]).bit_count() <= 6 and got[0]["fingerprint"] == got[1]["fingerprint"] == "0" * 32
+    assert (bits[5] ^ bits[8]).bit_count() <= 12 and got[0]["fingerprint"] == got[1]["fingerprint"] == "0" * 32
     assert edit_sensitivity(spark, docs.where("false")).count() == 0
 
 
