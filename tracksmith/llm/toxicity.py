@@ -22,6 +22,7 @@ from tracksmith.llm.words import prefix_hashes, split_letters, text_chunks
 
 MAX_TOXIC, MAX_CLEAN = 5_000, 10_000  # labelled rows that a model is fitted on, at most
 MAX_FEATURES = 5_000
+LEAST_TELLING = 2.5  # standard errors by which a feature's odds must speak for toxic texts
 PREFIXES = (4, 5, 1 << 20)  # bytes of a word that make a feature; the last stands for the whole word
 
 # Terms that name groups of people; a term is swapped for the next of its line.
@@ -57,27 +58,53 @@ def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.stack(kinds, 1).ravel().astype(np.uint32), words.first * len(PREFIXES)
 
 
-def _distinct_features(texts: pa.Array) -> list[bytes]:
-    return [
-        np.unique(features[a:b]).tobytes()
-        for features, first in text_features(texts)
-        for a, b in zip(first, first[1:], strict=False)
-    ]
+def _distinct_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    for features, first in text_features(texts):
+        for a, b in zip(first, first[1:], strict=False):
+            yield np.unique(features[a:b])
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean texts of each batch a feature occurs."""
+    for batch in batches:
+        toxic, texts = batch.column(0).to_numpy() == 1, batch.column(1)
+        found = list(_distinct_features(texts))
+        features, place = np.unique(np.concatenate([*found, np.zeros(0, np.uint32)]), return_inverse=True)
+        of_toxic = np.repeat(toxic, [len(f) for f in found])
+        counts = [np.bincount(place[kind], minlength=len(features)) for kind in (of_toxic, ~of_toxic)]
+        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (features, *counts)], ["feature", "bad", "good"])
+
+
+def _chosen_features(texts: DataFrame) -> np.ndarray:
+    """The features of ``texts`` (toxic, text) that tell toxic texts best, ``MAX_FEATURES`` at most."""
+    n = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    counts = texts.mapInArrow(_count_features, "feature long, bad long, good long").groupBy("feature")
+    cells = {"bad": F.col("bad") + 0.5, "good": F.col("good") + 0.5}
+    cells |= {"not_bad": n.get(1, 0) - F.col("bad") + 0.5, "not_good": n.get(0, 0) - F.col("good") + 0.5}
+    odds = F.log(cells["bad"] / cells["not_bad"]) - F.log(cells["good"] / cells["not_good"])
+    telling = odds / F.sqrt(sum(1 / cell for cell in cells.values()))
+    best = (
+        counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .select("feature", telling.alias("telling"))
+        .where(F.col("telling") > LEAST_TELLING)
+        .orderBy(F.desc("telling"), "feature")
+        .limit(MAX_FEATURES)
+    )
+    return np.sort(np.array([row["feature"] for row in best.collect()], np.uint32))
+
 
+def _training_rows(groups, chosen: np.ndarray) -> Callable:
+    """The chosen features of each text and of its copy with swapped terms."""
+
+    def held(texts: list[str]) -> pa.Array:
+        found = _distinct_features(pa.array(texts, pa.string()))
+        return pa.array([np.intersect1d(f, chosen, assume_unique=True).tobytes() for f in found], pa.binary())
 
-def _training_rows(groups) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             swapped = [swap_terms(t, groups) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(_distinct_features(pa.array(texts, pa.string())), pa.binary()),
-                    pa.array(_distinct_features(pa.array(swapped, pa.string())), pa.binary()),
-                ],
-                ["toxic", "features", "swapped"],
-            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), held(texts), held(swapped)], ["toxic", "features", "swapped"])
 
     return run
 
@@ -96,16 +123,7 @@ def fit(toxic: np.ndarray, rows: list[np.ndarray], swapped: list[np.ndarray], fa
     n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic or not n_clean:
         return np.zeros(0, np.uint32), np.zeros(0), -10.0 if n_clean or not n_toxic else 10.0
-    features, bad = np.unique(np.concatenate([x for x, t in zip(rows, toxic, strict=True) if t]), return_counts=True)
-    good = np.zeros(len(features), np.int64)
-    for x in (x for x, t in zip(rows, toxic, strict=True) if not t):
-        at = np.minimum(np.searchsorted(features, x), len(features) - 1)
-        good[at[features[at] == x]] += 1
-    odds = np.log((bad + 0.5) / (n_toxic - bad + 0.5)) - np.log((good + 0.5) / (n_clean - good + 0.5))
-    error = np.sqrt(1 / (bad + 0.5) + 1 / (n_toxic - bad + 0.5) + 1 / (good + 0.5) + 1 / (n_clean - good + 0.5))
-    telling = odds / error
-    chosen = np.sort(np.argsort(-telling, kind="stable")[:MAX_FEATURES])
-    features = features[chosen[telling[chosen] > 2.5]]
+    features = np.unique(np.concatenate([x for x, t in zip(rows, toxic, strict=True) if t]))
     if not len(features):
         return features, np.zeros(0), float(np.log(n_toxic / n_clean))
 
@@ -132,7 +150,8 @@ def train_toxicity(
     """Fit a model on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     At most ``MAX_TOXIC`` and ``MAX_CLEAN`` rows are used, drawn by a hash of their id; this is the only
-    sample.  A document labelled twice is toxic when any label says so.  Without labels of both kinds, the
+    sample.  Words are counted by Spark, and the driver gets only the chosen features of each text, however
+    long texts are.  A document labelled twice is toxic when any label says so.  Without labels of both kinds, the
     model gives every text the same score.  ``fairness`` weighs the penalty on swapped identity terms.
     """
     marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -141,13 +160,9 @@ def train_toxicity(
         for kind, most in ((1, MAX_TOXIC), (0, MAX_CLEAN))
     ]
     sample = F.broadcast(drawn[0].union(drawn[1]))  # at most MAX_TOXIC + MAX_CLEAN pairs of numbers
-    rows = (
-        docs.select("doc_id", "text")
-        .join(sample, "doc_id")
-        .select("toxic", "text")
-        .mapInArrow(_training_rows(identity_terms), "toxic int, features binary, swapped binary")
-        .collect()
-    )
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "text")
+    chosen = _chosen_features(texts)
+    rows = texts.mapInArrow(_training_rows(identity_terms, chosen), "toxic int, features binary, swapped binary").collect()
     toxic = np.array([row["toxic"] == 1 for row in rows], bool)
     features, swapped = ([np.frombuffer(row[c], np.uint32) for row in rows] for c in ("features", "swapped"))
     return fit(toxic, features, swapped, fairness)
