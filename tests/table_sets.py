@@ -20,7 +20,7 @@ def duck(scale: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     folder = data_dir(scale)
-    for name in ("track_points", "trip_labels", "job_runs"):
+    for name in ("track_points", "trip_labels", "job_runs", "track_feed"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tracksmith import streaming
 from tracksmith.functions import parse
-from tracksmith.operators import analytics, modes, places, quality, segments, travel, trips
-from tracksmith.plans import jobs
+from tracksmith.operators import analytics, modes, places, profiles, quality, segments, tiles, tracks, travel, trips
+from tracksmith.plans import jobs, runs
 from tracksmith.plans import tables as materialised
 from tracksmith.plans.archive import TrackArchive
 from tracksmith.session import fresh_dir, materialize
 from tracksmith.sinks.csv import read_csv_report, run_folder, write_csv
 from tracksmith.sources import tables
 from tracksmith.sources.tables import schema_of
+from tracksmith.streaming import distance
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> TrackArchive:
@@ -181,7 +182,7 @@ def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run_report(spark, tables_dir, jobs.TRANSPORTATION_STATISTICS_JOB, debug=True)
     folders = [*run.stages.items(), ("transportation_statistics", run.report)]
     counted = [
-        spark.read.option("header", "true")
+        spark.read.options(header=True, multiLine=True)  # a mode can hold a line break
         .csv(path)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("stage"), F.lit(path).alias("folder"), "rows")
@@ -384,6 +385,13 @@ def stream_late_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.read_table(spark, f"{root}/late", streaming.LATE_SCHEMA)
 
 
+def stream_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each live user's distance and moving time per day, after all lines of the feed have arrived."""
+    root = _stream_root(spark)
+    distance.keep_daily_distance(distance.stream_feed(spark, tables_dir), f"{root}/totals", f"{root}/checkpoint")
+    return distance.daily_distance_result(spark, f"{root}/totals")
+
+
 # Materialised tables.
 
 
@@ -482,3 +490,53 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mode catalogue as a DataFrame, in binary order, without writing it."""
     return _archive(spark, tables_dir).transportation_modes()
+
+
+# Tracks, map and users.
+
+
+def simplified_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few points of each trajectory that keep its shape within ten metres."""
+    return tracks.simplified_tracks(spark, _archive(spark, tables_dir).points)
+
+
+def _repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fix with its verdict, written as one table: kept fixes in one partition, dropped ones in another."""
+    verdicts = tracks.fixes_with_verdict(_archive(spark, tables_dir).points)
+    path = fresh_dir(spark, "repaired_tracks")
+    verdicts.write.partitionBy("kept").parquet(path)
+    return spark.read.schema(verdicts.schema).parquet(path)
+
+
+def repaired_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trajectory's length before and after its impossible fixes are set aside."""
+    return tracks.repaired_tracks(_repaired(spark, tables_dir))
+
+
+def minute_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every user was at each full minute."""
+    return tracks.minute_positions(_repaired(spark, tables_dir).where("kept"))
+
+
+def traveller_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users in five groups by how they divide their distance among transport modes."""
+    return profiles.traveller_types(spark, _archive(spark, tables_dir).mode_segments)
+
+
+def private_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity by hour of the week, with noise that hides each user."""
+    return profiles.private_week_profile(spark, _archive(spark, tables_dir).points)
+
+
+def tiled_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all valid points by map tile and report what each tile holds."""
+    path = fresh_dir(spark, "tiled_archive")
+    tiles.write_tiles(_archive(spark, tables_dir).points, path)
+    return tiles.tile_summary(spark.read.parquet(path))
+
+
+def report_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every requested report into its own run folder, below a new folder in the shared storage."""
+    requests = tables.read_job_runs(spark, tables_dir)
+    lines = tables.read_track_lines(spark, tables_dir), tables.read_label_lines(spark, tables_dir)
+    return runs.report_runs(spark, requests, *lines, fresh_dir(spark, "report_runs"))

@@ -634,3 +634,37 @@ reach AS (
 SELECT s.user_id, s.label_id, s.label, min(r) AS route_id, count(*) AS trips, any_value(cells) AS cells
 FROM reach JOIN sizes s ON reach.user_id = s.user_id AND l = s.label_id
 GROUP BY s.user_id, s.label_id, s.label HAVING count(*) >= 2"""
+
+# A quarter of the tile before for each digit: 0 south-west, 1 south-east, 2 north-west, 3 north-east.
+TILED_ARCHIVE_SQL = _with(*_POINT_CHAIN, """
+placed AS (
+  SELECT datetime, lpad(CAST(
+    2 * CAST(bin(least(CAST(floor((latitude + 90) / 180 * 1048576) AS BIGINT), 1048575)) AS HUGEINT)
+    + CAST(bin(least(CAST(floor((longitude + 180) / 360 * 1048576) AS BIGINT), 1048575)) AS HUGEINT) AS VARCHAR), 20, '0') AS digits
+  FROM valid_points
+)""", """
+crowded AS (
+  SELECT level, left(digits, level) AS beginning
+  FROM placed, range(0, 20) AS levels(level) GROUP BY 1, 2 HAVING count(*) > 10000
+)""", """
+tiled AS (
+  SELECT 't' || left(digits, (SELECT count(*) FROM crowded WHERE left(digits, level) = beginning)) AS tile, datetime FROM placed
+)""") + """
+SELECT tile, count(*) AS points, min(datetime) AS first_time, max(datetime) AS last_time FROM tiled GROUP BY tile
+"""
+
+LIVE_DAILY_DISTANCE_SQL = _with(_SCANNED_POINTS.replace("FROM track_points", "FROM track_feed"), _VALID_POINTS, """
+followed AS (
+  SELECT *, lead(struct_pack(t := datetime, lat := latitude, lon := longitude))
+            OVER (PARTITION BY user_id, trajectory_id ORDER BY datetime, latitude, longitude) AS n
+  FROM (SELECT DISTINCT user_id, trajectory_id, date, datetime, latitude, longitude FROM valid_points)
+)""", """
+measured AS (
+  SELECT user_id, date, epoch(n.t) - epoch(datetime) AS seconds,
+         sin(radians(latitude)) * sin(radians(n.lat))
+         + cos(radians(latitude)) * cos(radians(n.lat)) * cos(radians(longitude) - radians(n.lon)) AS cosine
+  FROM followed WHERE n IS NOT NULL AND (latitude <> n.lat OR longitude <> n.lon)
+)""") + """
+SELECT user_id, date, sum(6371 * acos(cosine)) AS km, sum(seconds) / 3600 AS moving_h
+FROM measured WHERE cosine <= 1 GROUP BY user_id, date
+"""

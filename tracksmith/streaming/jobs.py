@@ -85,11 +85,11 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
 
-def _run(query_builder, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+def run_batches(query_builder, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
     query = (
         query_builder.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
@@ -108,12 +108,12 @@ def ingest_points(lines: DataFrame, points_dir: str, quarantine_dir: str, checkp
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid, rejected = split_track_lines(batch)
-            _write_batch(valid, points_dir, batch_id)
-            _write_batch(rejected, quarantine_dir, batch_id)
+            write_batch(valid, points_dir, batch_id)
+            write_batch(rejected, quarantine_dir, batch_id)
         finally:
             batch.unpersist()
 
-    return _run(lines, checkpoint, handle)
+    return run_batches(lines, checkpoint, handle)
 
 
 def read_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -135,9 +135,9 @@ def hourly_activity(lines: DataFrame, out_dir: str, checkpoint: str) -> Streamin
     rows = agg.select("user_id", F.col("w.start").alias("window_start"), "points", "first_time", "last_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
+        write_batch(batch, out_dir, batch_id)
 
-    return _run(rows, checkpoint, handle, mode="update")
+    return run_batches(rows, checkpoint, handle, mode="update")
 
 
 def hourly_activity_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -164,9 +164,9 @@ def point_sessions(lines: DataFrame, out_dir: str, checkpoint: str, gap_seconds:
     rows = agg.select("user_id", "session_start", "session_end", "points")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
+        write_batch(batch, out_dir, batch_id)
 
-    return _run(rows, checkpoint, handle, mode="complete")
+    return run_batches(rows, checkpoint, handle, mode="complete")
 
 
 def point_sessions_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -182,9 +182,9 @@ def mode_catalogue(lines: DataFrame, out_dir: str, checkpoint: str) -> Streaming
     agg = intervals.groupBy("label").agg(F.min("start_ts").alias("first_seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
+        write_batch(batch, out_dir, batch_id)
 
-    return _run(agg, checkpoint, handle, mode="update")
+    return run_batches(agg, checkpoint, handle, mode="update")
 
 
 def mode_catalogue_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def late_points(lines: DataFrame, late_dir: str, seen_dir: str, checkpoint: str,
             F.col("prior_max").alias("seen_until"),
             (F.unix_seconds("prior_max") - F.unix_seconds("datetime")).alias("late_by_s"),
         )
-        _write_batch(late, late_dir, batch_id)
+        write_batch(late, late_dir, batch_id)
         seen_now = points.groupBy("user_id").agg(F.max("datetime").alias("seen_until"))
         if batch_id > 0:
             seen_now = (
@@ -239,11 +239,11 @@ def late_points(lines: DataFrame, late_dir: str, seen_dir: str, checkpoint: str,
                 .groupBy("user_id")
                 .agg(F.max("seen_until").alias("seen_until"))
             )
-        _write_batch(seen_now, seen_dir, batch_id)
+        write_batch(seen_now, seen_dir, batch_id)
 
     arrival = F.struct(
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("row"),
     )
-    return _run(lines.withColumn("_arrival", arrival), checkpoint, handle)
+    return run_batches(lines.withColumn("_arrival", arrival), checkpoint, handle)
