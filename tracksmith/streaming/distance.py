@@ -28,7 +28,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need Nu
 
 FEED_SCHEMA = StructType([*TRACK_LINE_SCHEMA.fields, StructField("received_at", TimestampType())])
 TOTALS = "user_id string, trajectory_id string, fixes long, days array<struct<date: date, km: double, seconds: long>>"
-FORGET_AFTER_DAYS = 30  # without a new line, a trajectory's fixes leave the state; its totals stay
 DAY = 86_400
 
 
@@ -52,16 +51,12 @@ def daily_distance(fixes: np.ndarray) -> list[tuple[int, float, int]]:
 
 
 def _update(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
     known = [np.frombuffer(state.get[0], np.float64).reshape(-1, 3)] if state.exists else []
     for rows in arrived:
         seconds = rows["datetime"].to_numpy("datetime64[s]").astype(np.int64)
         known.append(np.column_stack([seconds, rows["latitude"], rows["longitude"]]).astype(np.float64))
     fixes = distinct_fixes(np.concatenate(known))
     state.update((fixes.tobytes(),))
-    state.setTimeoutDuration(FORGET_AFTER_DAYS * DAY * 1000)
     epoch = pd.Timestamp(0)
     days = [{"date": (epoch + pd.Timedelta(days=day)).date(), "km": km, "seconds": s} for day, km, s in daily_distance(fixes)]
     yield pd.DataFrame({"user_id": [key[0]], "trajectory_id": [key[1]], "fixes": [len(fixes)], "days": [days]})
@@ -76,11 +71,11 @@ def keep_daily_distance(feed: DataFrame, out_dir: str, checkpoint: str) -> Strea
     """Read what has arrived in ``feed`` and bring the totals in ``out_dir`` up to date.
 
     Progress and state lie in ``checkpoint``; a batch that is repeated after a stop replaces its own output.
-    Nothing is dropped for being late, only that a trajectory silent for ``FORGET_AFTER_DAYS`` is closed.
+    The state holds 24 bytes for each distinct fix, because a line may arrive however late.
     """
     points = split_track_lines(feed)[0]
     totals = points.groupBy("user_id", "trajectory_id").applyInPandasWithState(
-        _update, TOTALS, "fixes binary", "update", GroupStateTimeout.ProcessingTimeTimeout
+        _update, TOTALS, "fixes binary", "update", GroupStateTimeout.NoTimeout
     )
     return run_batches(totals, checkpoint, lambda batch, n: write_batch(batch, out_dir, n), mode="update")
 
