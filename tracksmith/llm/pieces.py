@@ -18,7 +18,6 @@ import numpy as np
 
 CHUNK_CHARS = 1_000_000  # text cut into pieces at once; a longer text is a chunk of its own
 KEPT_PIECES = 300_000  # encoded pieces that a worker remembers before it starts afresh
-PACKED_PIECES = 1_000_000  # the same for pieces in a packed table, which takes a quarter of the memory
 
 # Letters and numbers of the Latin blocks up to U+017F.
 LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾"
@@ -68,33 +67,6 @@ def remembered(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list
     return run
 
 
-class PieceTable(dict):
-    """Numbers pieces as they are met and keeps their ids in one packed table.
-
-    Calling it gives the ids of many pieces in order; ``encode`` is asked once for each piece it remembers.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode, self.fresh = encode, []
-        self.table: Ragged = (np.zeros(0, np.uint32), np.zeros(1, np.int64))
-
-    def __missing__(self, piece: str) -> int:
-        number = self[piece] = len(self)
-        self.fresh.append(piece)
-        return number
-
-    def __call__(self, pieces: Iterable[str], n: int) -> Ragged:
-        if len(self) > PACKED_PIECES:
-            self.clear()
-            self.table = (np.zeros(0, np.uint32), np.zeros(1, np.int64))
-        numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, n)
-        if self.fresh:
-            (ids, first), (more, ends) = self.table, ragged(self.encode(self.fresh))
-            self.table = (np.concatenate([ids, more]), np.concatenate([first, first[-1] + ends[1:]]))
-            self.fresh = []
-        return take(self.table, numbers)
-
-
 def each_once(of_distinct: Callable[[list[str]], Ragged]) -> Callable[[Iterable[str], int], Ragged]:
     """Ids of many pieces in order, from a function for lists of distinct pieces."""
 

@@ -11,16 +11,18 @@ of 65,536 entries.  All lanes of a block advance together, one NumPy step per to
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracksmith.llm.pieces import LETTERS, NUMBERS, PieceTable, encode_texts, load_tokenizer
+from tracksmith.llm.pieces import load_tokenizer
 from tracksmith.llm.storage import stored
 
 LANE = 128  # tokens between two checkpoints
@@ -33,29 +35,49 @@ _BLOCKS = (
 )
 
 
-# The split pattern of byte-level vocabularies, for Latin texts.
-_PIECES = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^\s{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+"
-)
+# The split pattern of byte-level vocabularies.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Bytes that such vocabularies write as the character of that number; the others follow from 256 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+
+def byte_level_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encode texts as the tokenizers library does with the byte-level vocabulary ``definition`` (JSON).
+
+    Where ids follow the order of merges, as in all vocabularies trained that way, the vocabulary also serves as
+    ranks for the tiktoken library, which is several times faster.  Texts that hold the name of a special
+    token go to the tokenizers library.
+    """
+    tokenizer, parsed = load_tokenizer(definition), json.loads(definition)
+
+    def by_library(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    names = [token["content"] for token in parsed["added_tokens"]]
+    vocabulary = {word: i for word, i in parsed["model"]["vocab"].items() if word not in names}
+    merges = ("".join(m if isinstance(m, list) else m.split(" ")) for m in parsed["model"]["merges"])
+    if any(a >= b for a, b in pairwise(vocabulary[word] for word in merges)):
+        return by_library
+    others = [b for b in range(256) if b not in _PRINTED]
+    byte_of = {chr(b): b for b in _PRINTED} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, word)): i for word, i in vocabulary.items()}
+    fast = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def run(texts: list[str]) -> list[list[int]]:
+        return [by_library([t])[0] if any(n in t for n in names) else fast.encode_ordinary(t) for t in texts]
+
+    return run
 
 
 def _encode_documents(definition, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition.value)
-        of_pieces = PieceTable(lambda x: [e.ids for e in tokenizer.encode_batch_fast(x, add_special_tokens=False)])
+        encode = byte_level_encoder(definition.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for at, (ids, first) in encode_texts(texts, _PIECES.findall, of_pieces, tokenizer):
-                n = len(first) - 1
-                ids = np.insert(ids, first[1:], end_id).astype("<u4")
-                first = first + np.arange(n + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(at, n),
-                        pa.array([ids[first[i] : first[i + 1]].tobytes() for i in range(n)], pa.binary()),
-                    ],
-                    ["doc_id", "ids"],
-                )
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                ids = encode([t or "" for t in rows.column(1).to_pylist()])
+                packed = [np.array([*x, end_id], "<u4").tobytes() for x in ids]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     return run
 
