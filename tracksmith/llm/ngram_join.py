@@ -268,10 +268,12 @@ def _apart_in_tile(percent: int) -> Callable:
         for width in np.unique(widths[members]):
             own = members[widths[members] == width]
             wall = np.stack([bitmaps[i] for i in own])
+            sizes = column["n_shingles"][own]
             for i in probes:
-                if width * 2 < widths[i] or widths[i] * 2 < width:
+                n = column["n_shingles"][i]
+                if 100 * sizes.max() < percent * n or 100 * n < percent * sizes.min():
                     continue
-                near = _may_reach(percent, bitmaps[i], column["n_shingles"][i], wall, column["n_shingles"][own])
+                near = _may_reach(percent, bitmaps[i], n, wall, sizes)
                 near &= column["component"][own] != column["component"][i]
                 if not near.any():
                     continue
@@ -421,18 +423,25 @@ def _still_apart(spark: SparkSession, product: DataFrame, grouped: DataFrame, pe
     """Pairs sharing an n-gram of three sets or more, in different groups, that may be at the threshold.
 
     Members outside an n-gram's largest group are compared with all its members, in tiles of bounded size.
+    The n-grams of a common passage have the same members, so of n-grams with equal members one is enough.
     """
     members = product.where("run IS NOT NULL").select("run", F.col("a").alias("set_id"))
     members = members.join(grouped.select("set_id", "component"), "set_id")
-    per_group = members.groupBy("run", "component").count()
+    names = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"name_{seed}") for seed in range(2)]
+    per_group = members.groupBy("run", "component").agg(F.count("*").alias("count"), *names)
     runs = (
         per_group.groupBy("run")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             F.max("count").alias("most"),
             F.sum("count").alias("members"),
+            F.bit_xor("name_0").alias("name_0"),
+            F.bit_xor("name_1").alias("name_1"),
         )
         .where("members > most")
+        .groupBy("members", "name_0", "name_1")
+        .agg(F.min(F.struct("run", "largest", "most")).alias("one"))
+        .select("members", "one.*")
         .select(
             "run",
             "largest",
