@@ -31,3 +31,11 @@ def with_text_column(
     schema.fields[place].dataType = kind
     schema.fields[place].nullable = True
     return docs.mapInArrow(run, schema)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

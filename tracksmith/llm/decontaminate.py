@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tracksmith.llm.annotate import with_text_column
+from tracksmith.llm.annotate import free_name, with_text_column
 from tracksmith.llm.words import mix, text_chunks
 
 Q = 12
-MIN_LETTERS = 30  # shorter passages also occur by chance and are not looked for
+EXACT_LETTERS = 30  # shorter passages match only as they are
 BLOCK_LETTERS = 1 << 24  # passages sent to the executors at once; more are searched block by block
 FILTER_BITS = 22
 
@@ -79,6 +79,7 @@ class Passages:
         self.letters = [np.frombuffer(x, np.uint8) for _, x in items]
         sizes = np.array([len(x) for x in self.letters], np.int64)
         self.budget = np.minimum((edit_rate * sizes).astype(np.int64), (sizes - Q) // Q)
+        self.budget[sizes < EXACT_LETTERS] = 0
         self.least = sizes - Q + 1 - self.budget * Q
         grams = [q_grams(x) for x in self.letters]
         counts = [len(x) for x in grams]
@@ -117,7 +118,8 @@ class Passages:
             if begin < done.get((text, item), -len(letters)):
                 continue
             start = max(int(first[text]), begin - budget)
-            edits, end = banded_edits(passage, letters[start : first[text + 1]], budget)
+            reach = min(int(first[text + 1]), start + len(passage) + 4 * budget + 1)
+            edits, end = banded_edits(passage, letters[start:reach], budget)
             if edits <= budget:
                 done[text, item] = start + end
                 end += start - int(first[text])
@@ -142,24 +144,29 @@ def _search(passages) -> Callable:
     return start
 
 
-def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06, text: str = "text") -> DataFrame:
-    """``docs`` with ``benchmark_matches``: every passage of ``benchmark`` (item_id, text) in a row's text.
+def with_benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06, text: str = "text", name: str = "benchmark_matches"
+) -> DataFrame:
+    """``docs`` with a column ``name``: every passage of ``benchmark`` (item_id, text) in a row's text.
 
     A passage matches where at most ``edit_rate`` of its letters are edited.  Each match has its item, its
-    edits and the letters it covers, counted in letters and digits.  Passages under ``MIN_LETTERS`` are not
-    looked for; equal passages all match.  NULL and empty texts, and an empty benchmark, give empty lists.
+    edits and the letters it covers, counted in letters and digits.  Passages under
+    ``EXACT_LETTERS`` match without edits only, and those under ``Q`` (12) are not looked for, since they occur by
+    chance.  ``edit_rate`` is at most 1 / ``Q``, beyond which q-grams prove nothing.  Equal passages all match.  NULL and empty texts, and an empty benchmark, give empty lists.
     The benchmark is read in blocks of bounded size, and the documents once for each block.
     """
+    if not 0 <= edit_rate <= 1 / Q:
+        raise ValueError(f"the edit rate must be from 0 to 1/{Q}")
     spark = docs.sparkSession
     letters = F.regexp_replace(F.lower("text"), r"[\x00-\x7F&&[^a-z0-9]]", "")
-    items = benchmark.select(F.col("item_id").cast("long"), letters.alias("letters")).where(F.length("letters") >= MIN_LETTERS)
+    items = benchmark.select(F.col("item_id").cast("long"), letters.alias("letters")).where(F.octet_length("letters") >= Q)
     total = items.agg(F.sum(F.octet_length("letters"))).first()[0] or 0
     blocks = int(total) // BLOCK_LETTERS + 1
-    found = F.array().cast(MATCHES)
+    columns: list[str] = []
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("letters"), F.lit(blocks)) == k).collect()
         passages = [(row["item_id"], row["letters"].encode()) for row in block]
         sent = spark.sparkContext.broadcast((passages, edit_rate))
-        docs = with_text_column(docs, text, f"_matches_{k}", MATCHES, _search(sent))
-        found = F.concat(found, f"_matches_{k}")
-    return docs.withColumn("benchmark_matches", found).drop(*(f"_matches_{k}" for k in range(blocks)))
+        columns.append(free_name(docs, f"matches_{k}"))
+        docs = with_text_column(docs, text, columns[-1], MATCHES, _search(sent))
+    return docs.withColumn(name, F.concat(*columns)).drop(*(c for c in columns if c != name))

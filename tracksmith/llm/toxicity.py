@@ -168,8 +168,8 @@ def train_toxicity(
     return fit(toxic, features, swapped, fairness)
 
 
-def with_toxicity(docs: DataFrame, model: tuple, text: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, the model's score of each whole text from 0 to 1; NULL counts as empty."""
+def with_toxicity(docs: DataFrame, model: tuple, text: str = "text", name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name``, the model's score of each whole text from 0 to 1; NULL counts as empty."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def start() -> Callable[[pa.Array], pa.Array]:
@@ -190,7 +190,7 @@ def with_toxicity(docs: DataFrame, model: tuple, text: str = "text") -> DataFram
 
         return make
 
-    return with_text_column(docs, text, "toxicity", DoubleType(), start)
+    return with_text_column(docs, text, name, DoubleType(), start)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -27,10 +27,12 @@ def _header(kind: Column) -> Column:
             F.lit(f"WARC-Profile: {REVISIT_PROFILE}\r\n"),
         ),
     ).otherwise("")
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), kind, newline,
         F.lit(f"WARC-Record-ID: <{RECORD_URN}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">\r\n"),
+        F.lit("WARC-Date: "), written, newline,
         F.lit("WARC-Target-URI: "), url, newline,
         F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1"), newline,
         revisits,
@@ -44,7 +46,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     The payload is the html in UTF-8; NULL is empty.  Among records with equal payloads of at least
     ``REVISIT_BYTES``, the one with the largest page_id is a response and the others revisit it.  Repeated
-    rows of that page are all responses.  A record without page_id revisits, unless no equal one has an id.
+    rows of that page are all responses.  Records are dated when they are written.  A record without page_id revisits, unless no equal one has an id.
     """
     spark = pages.sparkSession
     pages = pages.select(
@@ -81,7 +83,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.when(F.sha2("payload", 256) == F.col("address"), F.sha1("payload")).otherwise(damaged).alias("payload_digest"),
     )
     records = spark.read.parquet(f"{path}/records")
-    refers_to = F.regexp_extract("header", rf"\r\nWARC-Refers-To: <{RECORD_URN}(\d+)>", 1)
+    refers_to = F.regexp_extract("header", rf"\r\nWARC-Refers-To: <{RECORD_URN}(-?\d+)>", 1)
     return records.join(payloads, "address").select(
         "page_id",
         "header",
