@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksmith.llm.annotate import free_name
 from tracksmith.llm.decontaminate import with_benchmark_matches
 from tracksmith.llm.lexicon import encode_with_lexicon
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
@@ -25,8 +26,8 @@ PSEUDONYM_KEY = "change this key in production"
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model fitted on ``labels`` scores below ``TOXIC_SCORE``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
-    scored = with_toxicity(docs, train_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < TOXIC_SCORE).select(docs.columns)
+    score = free_name(docs, "score")
+    return with_toxicity(docs, train_toxicity(docs, labels), name=score).where(F.col(score) < TOXIC_SCORE).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +37,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     has none.  Of repeated rows of the kept document, one stays.
     """
     groups = ngram_jaccard_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    chosen = docs.alias("all").join(kept.alias("kept"), F.col("all.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
     return chosen.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return with_benchmark_matches(docs, benchmark).where(F.size("benchmark_matches") == 0).select(docs.columns)
+    found = free_name(docs, "found")
+    return with_benchmark_matches(docs, benchmark, name=found).where(F.size(found) == 0).drop(found)
 
 
 def pseudonymise_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
