@@ -8,7 +8,9 @@ kinds from a keyed digest of the whole value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -16,11 +18,18 @@ FIRST_DAY, DAYS = "1900-01-01", (150, 487)  # 150 * 487 days: up to 2100-01-01
 
 _BEFORE, _AFTER = r"(?<![\p{L}\d.+-])", r"(?![\p{L}\d-]|\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_SERVICES = "(?:AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|sk-|sk_live_|sk_test_|xox[abp]-|AIza)"
+_NAME = r"[\p{L}\p{M}\p{N}_.%+-]"
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "email": rf"(?<!{_NAME}){_NAME}{{1,64}}+@[\p{{L}}\p{{N}}-]{{1,63}}(?:\.[\p{{L}}\p{{N}}-]{{1,63}}){{1,8}}",
+    # Keys of public services begin with a name of their kind.
+    "service_key": rf"(?<![\p{{L}}\d]){_SERVICES}[A-Za-z\d_-]{{16,128}}+",
+    "iban": r"(?<![\p{L}\d])[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)(?![\p{L}\d])",
+    "ipv6": r"(?<![\p{L}\d:.])(?:[A-Fa-f\d]{1,4}:){3,7}(?::?[A-Fa-f\d]{1,4}){1,4}(?![\p{L}\d:])",
     "secret": r"(?<![\p{L}\d])(?=\d*[A-Fa-f])[A-Fa-f\d]{32,128}+(?![\p{L}\d])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "date": rf"{_BEFORE}(?:19|20)\d\d-\d\d-\d\d(?:(?=[Tt]\d\d)|{_AFTER})",
+    "written_date": rf"{_BEFORE}[0-3]\d(?:/[0-3]\d/|\.[0-3]\d\.)(?:19|20)\d\d{_AFTER}",
     "ssn": rf"{_BEFORE}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{_AFTER}",
     "ip": rf"{_BEFORE}{_OCTET}(?:\.{_OCTET}){{3}}{_AFTER}",
     "card": rf"{_BEFORE}(?:\d{{13,19}}|\d{{4}}(?: \d{{4}}){{3}}|\d{{4}}(?:-\d{{4}}){{3}}){_AFTER}",
@@ -31,6 +40,15 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret in the session's setting ``spark.tracksmith.pseudonymKey``.
+
+    Without one, a random key serves this call alone: its pseudonyms link equal values within one result, and
+    nobody can reverse them or link them with another result.
+    """
+    return spark.conf.get("spark.tracksmith.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def _digest(key: str, *parts: Column, bits: int = 256) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *parts).cast("binary"), bits)
 
@@ -98,17 +116,31 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_luhn(digits) == 0, changed).otherwise(value)
 
 
+def _american(digits: Column, key: str) -> Column:
+    """Permute ten-digit North American numbers among those whose area and exchange begin with 2 to 9."""
+    areas, lines = F.lit(800 * 800).cast("long"), F.lit(10_000).cast("long")
+    area, exchange, line = (F.substring(digits, *at).cast("long") for at in ((1, 3), (4, 3), (7, 4)))
+    moved = feistel((area - 200) * 800 + exchange - 200, line, areas, lines, key, "american phone")
+    place = F.floor(moved / lines)
+    return F.concat((F.floor(place / 800) + 200).cast("string"), (place % 800 + 200).cast("string"), F.lpad((moved % lines).cast("string"), 4, "0"))
+
+
+def _phone_digits(rest: Column, american: Column, key: str) -> Column:
+    digits = F.regexp_replace(rest, r"\D", "")
+    return F.when(american & digits.rlike(r"^[2-9]\d\d[2-9]\d{6}$"), _american(digits, key)).otherwise(permuted_digits(digits, key, "phone"))
+
+
 def _phone(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
     rest = F.substring(value, F.length(country) + 1, 64)
-    return F.concat(country, _in_format(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
+    return F.concat(country, _in_format(rest, _phone_digits(rest, country == "+1", key)))
 
 
 def _national(value: Column, key: str) -> Column:
     """As ``_phone``, so that a number has the same digits with and without its country code."""
     prefix = F.regexp_extract(value, r"^(?:1[ .-]|\(?0)?", 0)
     rest = F.substring(value, F.length(prefix) + 1, 64)
-    return F.concat(prefix, _in_format(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
+    return F.concat(prefix, _in_format(rest, _phone_digits(rest, ~prefix.contains("0"), key)))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -117,6 +149,40 @@ def _date(value: Column, key: str) -> Column:
     return F.coalesce(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")).cast("string"), value)
 
 
+def _written_date(value: Column, key: str) -> Column:
+    """Dates such as 31/12/1999, as ``_date``; the day comes first unless only the other order gives a date."""
+    mark, year = F.substring(value, 3, 1), F.substring(value, 7, 4)
+    one, two = F.substring(value, 1, 2), F.substring(value, 4, 2)
+    day_first, month_first = F.concat_ws("-", year, two, one), F.concat_ws("-", year, one, two)
+    is_day_first = day_first.try_cast("date").isNotNull()
+    moved = _date(F.when(is_day_first, day_first).otherwise(month_first), key)
+    day, month = F.substring(moved, 9, 2), F.substring(moved, 6, 2)
+    order = F.when(is_day_first, F.concat(day, mark, month)).otherwise(F.concat(month, mark, day))
+    return F.when(is_day_first | month_first.try_cast("date").isNotNull(), F.concat(order, mark, F.substring(moved, 1, 4))).otherwise(value)
+
+
+def _remainder_97(account: Column) -> Column:
+    """An IBAN without blanks, its first four characters last and letters as 10 to 35, modulo 97; 1 for valid ones."""
+    turned = F.concat(F.substring(account, 5, 30), F.substring(account, 1, 4))
+    numbers = F.transform(F.split(turned, ""), lambda c: F.conv(c, 36, 10))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(F.length(n) > 1, 100).otherwise(10) + F.coalesce(n.try_cast("int"), F.lit(0))) % 97)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Another account of the same country, with the right check digits; what is no valid IBAN stays."""
+    account = F.regexp_replace(value, " ", "")
+    body = F.upper(_alike(F.substring(account, 5, 30), key, "iban"))
+    check = 98 - _remainder_97(F.concat(F.substring(account, 1, 2), F.lit("00"), body))
+    changed = F.concat(F.substring(account, 1, 2), F.lpad(check.cast("string"), 2, "0"), body)
+    blanks = _characters(value, lambda c, i: F.when(c == " ", c).otherwise(F.substring(changed, F.length(F.regexp_replace(F.substring(value, 1, i), " ", "")), 1)))
+    return F.when(_remainder_97(account) == 1, blanks).otherwise(value)
+
+
+def _service_key(value: Column, key: str) -> Column:
+    name = F.regexp_extract(value, f"^{_SERVICES}", 0)
+    return F.concat(name, _alike(F.substring(value, F.length(name) + 1, 128), key, "service key"))
+
+
 def _ssn(value: Column, key: str) -> Column:
     area, group, serial = (F.substring(value, *at).cast("long") for at in ((1, 3), (5, 2), (8, 4)))
     areas, others = F.lit(898).cast("long"), F.lit(99 * 9999).cast("long")  # 001 to 899 without 666
@@ -138,11 +204,11 @@ def _ip(value: Column, key: str) -> Column:
 def _alike(value: Column, key: str, kind: str) -> Column:
     """Letters for letters and digits for digits, from a digest of the whole value in lower case."""
     digest = _digest(key, F.lit(kind), F.lower(value), bits=512)
-    letters = 6 if kind == "secret" else 26
+    letters = 6 if kind in ("secret", "ipv6") else 26
 
     def change(c: Column, i: Column) -> Column:
         drawn = _hex(digest, 2 * ((i - 1) % 64) + 1, 2)
-        letter = F.char(F.when(c.rlike("^[A-Z]$"), 65).otherwise(97) + drawn % letters)
+        letter = F.char(F.when(c.rlike(r"^\p{Lu}$"), 65).otherwise(97) + drawn % letters)
         return F.when(c.rlike(r"^\d$"), (drawn % 10).cast("string")).when(c.rlike(r"^\p{L}$"), letter).otherwise(c)
 
     return _characters(value, change)
@@ -159,7 +225,11 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(F.instr(value, "@") > 0, F.concat(_alike(local, key, "email"), F.substring(value, F.length(local) + 1, 1024)))
         .when(F.substring(value, 1, 1) == "+", _phone(value, key))
         .when(whole("secret"), _alike(value, key, "secret"))
+        .when(whole("service_key"), _service_key(value, key))
+        .when(whole("iban"), _iban(value, key))
+        .when(whole("ipv6"), _alike(value, key, "ipv6"))
         .when(whole("date"), _date(value, key))
+        .when(whole("written_date"), _written_date(value, key))
         .when(whole("ssn"), _ssn(value, key))
         .when(whole("ip"), _ip(value, key))
         .when(whole("national"), _national(value, key))
@@ -170,9 +240,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; rows, order and other columns stay.
 
-    Handles card numbers with a right check digit, phone numbers with a country code or in common
-    national formats, IPv4 addresses, US social security numbers, ISO dates that exist, e-mail addresses (their domain stays) and hexadecimal
-    secrets.  ``key`` must be kept secret; the same key gives the same pseudonyms in every run.  A NULL text
+    Handles card numbers and IBANs with right check digits, phone numbers with a country code or in common
+    national formats, IP addresses, US social security numbers, dates that exist (1999-12-31, 31/12/1999 or
+    31.12.1999), e-mail addresses (their domain stays), hexadecimal secrets and keys of public services.  ``key`` must be kept secret; the same key gives the same pseudonyms in every run.  A NULL text
     stays NULL, and a text without personal data is unchanged.
     """
     column = F.col(text)

@@ -16,14 +16,13 @@ from tracksmith.llm.lexicon import decode_ids, encode_with_lexicon
 from tracksmith.llm.licences import find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
 from tracksmith.llm.passages import repeated_passages
-from tracksmith.llm.pseudonyms import pseudonymise
+from tracksmith.llm.pseudonyms import pseudonym_key, pseudonymise
 from tracksmith.llm.token_archive import read_token_archive, write_token_archive
 from tracksmith.llm.toxicity import held_out, train_toxicity, with_toxicity
 from tracksmith.llm.warc_archive import read_archive, write_archive
 from tracksmith.session import fresh_dir
 
 TOXIC_SCORE = 0.7  # a document is toxic from this score on
-PSEUDONYM_KEY = "change this key in production"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -67,7 +66,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the personal data in its text replaced by pseudonyms of the same format."""
-    return pseudonymise(_table(spark, tables, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+    return pseudonymise(_table(spark, tables, "documents").select("doc_id", "text"), pseudonym_key(spark))
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:

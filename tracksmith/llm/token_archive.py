@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -48,10 +49,10 @@ def byte_level_encoder(definition: str) -> Callable[[list[str]], list[list[int]]
     ranks for the tiktoken library, which is several times faster.  Texts that hold the name of a special
     token go to the tokenizers library.
     """
-    tokenizer, parsed = load_tokenizer(definition), json.loads(definition)
+    parsed, tokenizer = json.loads(definition), cache(lambda: load_tokenizer(definition))
 
     def by_library(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [e.ids for e in tokenizer().encode_batch_fast(texts, add_special_tokens=False)]
 
     names = [token["content"] for token in parsed["added_tokens"]]
     vocabulary = {word: i for word, i in parsed["model"]["vocab"].items() if word not in names}
