@@ -15,12 +15,11 @@ from tracksmith.llm.annotate import free_name
 from tracksmith.llm.decontaminate import with_benchmark_matches
 from tracksmith.llm.lexicon import encode_with_lexicon
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
-from tracksmith.llm.pseudonyms import pseudonymise
+from tracksmith.llm.pseudonyms import pseudonym_key, pseudonymise
 from tracksmith.llm.storage import stored
 from tracksmith.llm.toxicity import held_out, train_toxicity, with_toxicity
 
 TOXIC_SCORE = 0.7
-PSEUDONYM_KEY = "change this key in production"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pseudonymise_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every text."""
-    changed = pseudonymise(docs, PSEUDONYM_KEY)
+    changed = pseudonymise(docs, pseudonym_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
