@@ -51,7 +51,7 @@ def repaired(fixes: list) -> list:
     best: list = []
     for i in range(len(fixes) - 1, -1, -1):
         follow = [(-len(best[j - i - 1]), best[j - i - 1]) for j in range(i + 1, len(fixes))
-                  if km(fixes[i], fixes[j]) <= ((fixes[j][0] - fixes[i][0]).total_seconds() + 1) * 1000 / 3600]
+                  if km(fixes[i], fixes[j]) <= ((fixes[j][0] - fixes[i][0]).total_seconds() + 1) * 1000 / 3600]
         best.insert(0, [i, *(min(follow)[1] if follow else [])])
     return [fixes[i] for i in min((-len(b), b) for b in best)[1]]
 
@@ -181,7 +181,7 @@ def test_report_runs_write_each_request_into_its_own_folder(spark):
     folder = lines_of_two_folders(spark)
     at = dt.datetime(2021, 1, 1)
     requests = [("ds", "/archive/a/", "/out", True), ("ts", "/archive/a", "/out/", False), ("tm", "/archive", "/out", False),
-                ("ds", "/archive/none", "/other", False), ("ds", "/archive", "/out", False), ("DS", "/archive", "/out", False)]
+                ("ds", "/archive/none", "/other", False), ("ds", "/archive", "/out", False), ("DS", "/archive", "/out", False)]
     table = spark.createDataFrame(
         [(i, *r, at) for i, r in enumerate(requests)], "run_id long, job string, input_dir string, output_dir string, debug boolean, requested_at timestamp"
     )
