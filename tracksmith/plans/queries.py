@@ -15,7 +15,20 @@ from pyspark.sql import functions as F
 
 from tracksmith import streaming
 from tracksmith.functions import parse
-from tracksmith.operators import analytics, modes, places, profiles, quality, segments, tiles, tracks, travel, trips
+from tracksmith.operators import (
+    analytics,
+    modes,
+    places,
+    profiles,
+    quality,
+    regions,
+    segments,
+    shared_paths,
+    tiles,
+    tracks,
+    travel,
+    trips,
+)
 from tracksmith.plans import jobs, runs
 from tracksmith.plans import tables as materialised
 from tracksmith.plans.archive import TrackArchive
@@ -518,6 +531,23 @@ def minute_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.minute_positions(_repaired(spark, tables_dir).where("kept"))
 
 
+def same_path_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of different users along the same path in the same direction, as candidates for shared rides."""
+    a = _archive(spark, tables_dir)
+    kept = _repaired(spark, tables_dir).where("kept").withColumn("date", F.to_date("datetime"))
+    return shared_paths.same_path_trips(spark, trips.point_group_matches(kept, a.groups, a.bin_seconds))
+
+
+def area_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas that many people reach one after another in a day."""
+    return regions.area_sequences(spark, _archive(spark, tables_dir).points)
+
+
+def travel_time_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How quickly each part of the map can be reached from its busiest spot."""
+    return regions.travel_time_map(spark, _archive(spark, tables_dir).points)
+
+
 def traveller_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users in five groups by how they divide their distance among transport modes."""
     return profiles.traveller_types(spark, _archive(spark, tables_dir).mode_segments)
