@@ -18,7 +18,7 @@ from tracksmith.llm.fertility import quality_rules
 from tracksmith.llm.lexicon import Lexicon, compile_lexicon, decode_ids, encode_with_lexicon
 from tracksmith.llm.licences import LICENCE_TEXTS, find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
-from tracksmith.llm.passages import repeated_passages
+from tracksmith.llm.passages import _common_shingles, _words, repeated_passages
 from tracksmith.llm.pseudonyms import permuted_digits, pseudonymise
 from tracksmith.llm.token_archive import code_lengths, read_token_archive, write_token_archive
 from tracksmith.llm.toxicity import fit, swap_terms, train_toxicity, with_toxicity
@@ -204,6 +204,13 @@ def test_every_occurrence_of_a_passage_is_reported(spark):
     assert passages(spark, texts) == {(0, 70 + 130 * k, 130 + 130 * k) for k in range(5)} | {(1, 20, 80)}
 
 
+def test_common_shingles_are_counted_in_all_texts(spark):
+    texts = [None, ""] + [f"{unlike(k, 30)} {unlike(1000, 20) if k < 97 else unlike(2000, 20)}" for k in range(97 + 96)]
+    docs = documents(spark, texts).select("doc_id", "text").repartition(5)
+    common = _common_shingles(docs.mapInArrow(_words, "doc long, words binary"))
+    assert np.unpackbits(np.frombuffer(common, np.uint8)).sum() == 16  # of the notice in 97 texts, not of that in 96
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     texts = ["a 4111 1111 1111 1111, b 4111-1111-1111-1111", "c 4111111111111112 d 1999-02-30", "1999-02-28 and 10.0.0.1.", None, "plain text 12"]

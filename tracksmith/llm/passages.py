@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksmith.llm.storage import stored
-from tracksmith.llm.words import mix, shingle_hashes, split_words, text_chunks
+from tracksmith.llm.words import mix, split_words, text_chunks
 
 SHINGLE = 5
 BLOCK_LETTERS = 3_000_000  # letters of text whose windows one task looks up
 BUFFER = 200_000  # rows that a task holds or hands on at once
 FUNCTIONS = 8  # hash functions; two have to agree on a passage, and all do on exact repeats
-SAMPLED = 32  # one document in so many is counted to find common shingles
-COMMON, COMMON_BITS = 200_000, 22
+CHUNK_WORDS = 200_000  # words whose windows are found at once; a longer text is a chunk of its own
+COMMON_BITS, COMMON_SLICES = 22, 64  # shingles are counted by so many bits of their hash, in so many parts of the table
+COMMON_COUNT, COMMON_EXCESS = 96, 8  # common: more often than this, and so many times the mean of the table
 GROWTH = 8  # how much further each turn goes through the documents of a shingle
 
 _FACTORS = np.random.Generator(np.random.PCG64(46)).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,9 +97,7 @@ def _deal(common, length: int, blocks: int) -> Callable:
         table = np.unpackbits(np.frombuffer(common.value, np.uint8))
         held, n = [], 0
         for batch in batches:
-            docs = batch.column(0).to_numpy()
-            for at, end, data, offsets in text_chunks(batch.column(1)):
-                shingles, first = shingle_hashes(split_words(data, offsets), SHINGLE)
+            for docs, shingles, first in _shingle_chunks(batch):
                 last = table[shingles >> np.uint64(64 - COMMON_BITS)].astype(np.int64) << 62
                 for function in range(FUNCTIONS):
                     keys, places, starts, ends = compact_windows(shingles, first, last, length, function)
@@ -106,7 +105,7 @@ def _deal(common, length: int, blocks: int) -> Callable:
                         text = np.searchsorted(first, places, "right") - 1
                         # How far a window reaches matters only up to the length of the shortest passage.
                         reaches = np.minimum(np.stack([places - starts, ends - 1 - places], 1), length).astype(np.uint16)
-                        held.append((keys, docs[at:end][text], (places - first[text]).astype(np.int32), reaches))
+                        held.append((keys, docs[text], (places - first[text]).astype(np.int32), reaches))
                         n += len(keys)
                 if n >= BUFFER:
                     yield dealt(held)
@@ -305,25 +304,56 @@ def _compare(length: int, percent: int) -> Callable:
     return run
 
 
-def _distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(documents, shingles of all their texts, place of each text's first shingle and of the end) of (doc, words) rows."""
+    docs, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+    ends = np.cumsum([len(t) // 2 for t in texts])
+    at = 0
+    while at < len(texts):
+        before = int(ends[at - 1]) if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + CHUNK_WORDS, "right")))
+        words = np.diff(ends[at:end], prepend=before)
+        shingles = mix(_shingles_of(b"".join(texts[at:end])))
+        # Shingles that reach into the next text are none.
+        inside = np.ones(len(shingles), bool)
+        for k in range(1, SHINGLE):
+            edge = (ends[at:end] - before - k)[words >= k]
+            inside[edge[edge < len(shingles)]] = False
+        yield docs[at:end], shingles[inside], np.concatenate([[0], np.cumsum(np.maximum(words - SHINGLE + 1, 0))])
+        at = end
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's texts have each hash prefix, as parts of the table."""
+    counts = np.zeros(1 << COMMON_BITS, np.uint32)
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column(1)):
-            hashes, first = shingle_hashes(split_words(data, offsets), SHINGLE)
-            keys = [np.unique(hashes[a:b]) for a, b in zip(first, first[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64))], ["key"])
+        for _, shingles, _ in _shingle_chunks(batch):
+            np.add.at(counts, (shingles >> np.uint64(64 - COMMON_BITS)).view(np.int64), np.uint32(1))
+    if counts.any():
+        parts = [x.tobytes() for x in np.split(counts, COMMON_SLICES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(COMMON_SLICES), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
 
-def _common_shingles(docs: DataFrame) -> bytes:
-    """A bit for each hash prefix of shingles that several documents of a sample have.
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+    if sums:
+        columns = [pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "counts"])
+
+
+def _common_shingles(texts: DataFrame) -> bytes:
+    """A bit for each hash prefix that far more shingles of all texts have than most others.
 
-    It only decides which shingles come last in the order; exact repeats are found with any sample.
+    It only decides which shingles come last in the order.  The table has one size for any number of texts.
     """
-    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0).mapInArrow(_distinct_shingles, "key long")
-    counted = sample.groupBy("key").count().where("count > 2").orderBy(F.desc("count"), "key").limit(COMMON)
-    keys = np.array([r[0] for r in counted.select("key").collect()], np.int64).view(np.uint64)
-    table = np.zeros(1 << COMMON_BITS, np.uint8)
-    table[keys >> np.uint64(64 - COMMON_BITS)] = 1
-    return np.packbits(table).tobytes()
+    counted = texts.mapInArrow(_count_shingles, "part int, counts binary").repartition(COMMON_SLICES, "part")
+    table = np.zeros((COMMON_SLICES, (1 << COMMON_BITS) // COMMON_SLICES), np.int64)
+    for part, counts in counted.mapInArrow(_add_counts, "part int, counts binary").toLocalIterator():
+        table[part] = np.frombuffer(counts, np.int64)
+    return np.packbits(table.ravel() > max(COMMON_COUNT, COMMON_EXCESS * table.mean())).tobytes()
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0.75) -> DataFrame:
@@ -340,8 +370,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string")).where("doc IS NOT NULL")
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(2 * spark.sparkContext.defaultParallelism, int(letters) // BLOCK_LETTERS + 1)
-    common = spark.sparkContext.broadcast(_common_shingles(docs))
-    dealt = docs.mapInArrow(_deal(common, length, blocks), "block int, keys binary, docs binary, places binary, reaches binary")
+    texts = stored(spark, docs.mapInArrow(_words, "doc long, words binary"), "passage_words")
+    common = spark.sparkContext.broadcast(_common_shingles(texts))
+    dealt = texts.mapInArrow(_deal(common, length, blocks), "block int, keys binary, docs binary, places binary, reaches binary")
     members = stored(spark, dealt.repartition(blocks, "block").mapInArrow(_members, _MEMBER), "passage_windows", "zstd")
 
     def compared(links: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -350,9 +381,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
         pairs = links.repartition(blocks, "doc", "other").mapInArrow(_agreeing(length), "doc long, other long").distinct()
         pairs = stored(spark, pairs if before is None else pairs.join(before, ["doc", "other"], "left_anti"), "passage_pairs")
         wanted = pairs.select(F.explode(F.array("doc", "other")).alias("doc")).distinct()
-        texts = docs.join(wanted, "doc", "left_semi").mapInArrow(_words, "doc long, words binary")
-        others = texts.select(F.col("doc").alias("other"), F.col("words").alias("other_words"))
-        both = pairs.join(texts, "doc").join(others, "other").select("doc", "other", "words", "other_words")
+        own = texts.join(wanted, "doc", "left_semi")
+        others = own.select(F.col("doc").alias("other"), F.col("words").alias("other_words"))
+        both = pairs.join(own, "doc").join(others, "other").select("doc", "other", "words", "other_words")
         found = both.mapInArrow(_compare(length, percent), "doc_id long, start_word long, end_word long, like_doc long")
         return stored(spark, found, "passages"), pairs if before is None else pairs.union(before)
 
