@@ -20,6 +20,7 @@ from tracksmith.llm.licences import LICENCE_TEXTS, find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
 from tracksmith.llm.passages import _common_shingles, _words, repeated_passages
 from tracksmith.llm.pseudonyms import permuted_digits, pseudonymise
+from tracksmith.llm.storage import stored
 from tracksmith.llm.token_archive import code_lengths, read_token_archive, write_token_archive
 from tracksmith.llm.toxicity import fit, swap_terms, train_toxicity, with_toxicity
 from tracksmith.llm.warc_archive import read_archive, write_archive
@@ -211,6 +212,17 @@ def test_common_shingles_are_counted_in_all_texts(spark):
     assert np.unpackbits(np.frombuffer(common, np.uint8)).sum() == 16  # of the notice in 97 texts, not of that in 96
 
 
+def test_passage_joins_collect_no_side_for_a_broadcast(spark, monkeypatch, capsys):
+    def shown(spark, df, *args):
+        df.explain()
+        return stored(spark, df, *args)
+
+    monkeypatch.setattr("tracksmith.llm.passages.stored", shown)
+    assert repeated_passages(documents(spark, [f"{unlike(k, 20)} {unlike(50, 60)}" for k in range(5)])).count() == 5
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     texts = ["a 4111 1111 1111 1111, b 4111-1111-1111-1111", "c 4111111111111112 d 1999-02-30", "1999-02-28 and 10.0.0.1.", None, "plain text 12"]

@@ -379,11 +379,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
         """The passages of pairs not compared ``before``, and all pairs compared."""
         links = links.select("doc", "other", "key", "place", "back", "ahead").where("doc <> other")
         pairs = links.repartition(blocks, "doc", "other").mapInArrow(_agreeing(length), "doc long, other long").distinct()
-        pairs = stored(spark, pairs if before is None else pairs.join(before, ["doc", "other"], "left_anti"), "passage_pairs")
+        pairs = stored(spark, pairs if before is None else pairs.join(before.hint("merge"), ["doc", "other"], "left_anti"), "passage_pairs")
         wanted = pairs.select(F.explode(F.array("doc", "other")).alias("doc")).distinct()
-        own = texts.join(wanted, "doc", "left_semi")
+        own = texts.join(wanted.hint("merge"), "doc", "left_semi")
         others = own.select(F.col("doc").alias("other"), F.col("words").alias("other_words"))
-        both = pairs.join(own, "doc").join(others, "other").select("doc", "other", "words", "other_words")
+        both = pairs.join(own.hint("merge"), "doc").join(others.hint("merge"), "other").select("doc", "other", "words", "other_words")
         found = both.mapInArrow(_compare(length, percent), "doc_id long, start_word long, end_word long, like_doc long")
         return stored(spark, found, "passages"), pairs if before is None else pairs.union(before)
 
@@ -391,7 +391,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
         """Places outside all passages found whose shingle has documents not compared yet."""
         merged = found.repartition(blocks, "doc_id").mapInArrow(_merge_passages, found.schema)
         inside = (F.col("doc") == F.col("doc_id")) & F.col("place").between(F.col("start_word"), F.col("end_word") - SHINGLE)
-        left = rows.where(F.col("docs") > tried).join(merged, inside, "left_anti")
+        left = rows.where(F.col("docs") > tried).join(merged.hint("merge"), inside, "left_anti")
         return stored(spark, left.drop("lead", "other"), "passage_rest")
 
     found, pairs = compared(members, None)
@@ -403,7 +403,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
         until = tried * GROWTH
         steps = F.explode(F.sequence(F.lit(1), F.least(F.lit(until), F.col("docs")) - 1)).alias("step")
         ahead = rest.select("*", steps).withColumn("next", (F.col("turn") + F.col("step")) % F.col("docs"))
-        found, pairs = compared(ahead.join(leads, ["key", "next"]), pairs)
+        found, pairs = compared(ahead.join(leads.hint("merge"), ["key", "next"]), pairs)
         passages, tried = passages.union(found), until
         rest = unconfirmed(rest, found, tried)
     return passages.distinct().repartition(blocks, "doc_id").mapInArrow(_merge_passages, passages.schema)
