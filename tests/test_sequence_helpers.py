@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tracksmith.operators.segments import consecutive_pairs
 from tracksmith.operators.sequence import explode_ids, lead_across_bins, number_rows_by_bins, prior_max_by_bins
 
 
@@ -54,3 +56,14 @@ def test_explode_ids_builds_every_id_once(spark):
     ids = explode_ids(df, "first", "n", "id").groupBy("k").agg(F.count("*").alias("c"), F.min("id"), F.max("id"))
     got = {r.k: tuple(r)[1:] for r in ids.collect()}
     assert got == {"x": (1, 1, 1), "y": (70000, 5, 70004), "z": (3, 100, 102)}
+
+
+def test_repeated_points_leave_pairs_as_they_are_without_an_aggregation(spark, capsys):
+    at = [dt.datetime(2021, 1, 1, 0, 59, 58) + dt.timedelta(seconds=s) for s in (0, 0, 0, 1, 3, 3)]
+    rows = [("1", t, 10.0 + i // 3, 20.0) for i, t in enumerate(at)]
+    points = spark.createDataFrame(rows, "user_id string, datetime timestamp, latitude double, longitude double")
+    pairs = consecutive_pairs(points, ["user_id"], extra=())
+    assert sorted((r["latitude"], r["next_latitude"], r["secs"]) for r in pairs.collect()) == [(10.0, 11.0, 1)]
+    capsys.readouterr()
+    pairs.explain()
+    assert "HashAggregate" not in capsys.readouterr().out  # would hold a task's points a second time
