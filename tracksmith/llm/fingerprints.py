@@ -38,7 +38,8 @@ def simhash(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     A text without words, or NULL, has a fingerprint of zeros.  Ties of votes give a zero bit.
     """
     terms = texts.select(*keys, F.explode_outer(_word_pairs(F.col(text))).alias("term"))
-    weight = F.least(F.length("term"), F.lit(LONGEST_TERM)).cast("long")
+    # The least of NULL and a number is the number, so a text without words needs its own case.
+    weight = F.when(F.col("term").isNotNull(), F.least(F.length("term"), F.lit(LONGEST_TERM)).cast("long"))
     hashed = terms.select(*keys, weight.alias("weight"), F.xxhash64("term").alias("h0"), F.xxhash64("term", F.lit(1)).alias("h1"))
     # Two votes are counted in each long: bit i in its lower half and bit i + 32 in its upper half.
     pairs = F.lit(1 + (1 << 32))
