@@ -44,3 +44,34 @@ def test_merges_replace_all_rows_of_a_user_without_a_folder_for_each(spark, tmp_
     rest = TrackArchive(a.track_lines, a.label_lines.where(F.col("path") != label_path("003")))
     left = materialised.upsert_daily_totals(rest, again, a.label_lines.limit(0), table)
     assert Counter(r.user_id for r in left.collect()) == {f"{u:03}": 3 for u in range(12) if u != 3}
+
+
+def _tile(latitude, longitude, places, most):
+    """The tile of a place, by halving the map until it holds few enough of ``places``."""
+    name, south, north, west, east = "t", -90.0, 90.0, -180.0, 180.0
+    while len(places) > most and len(name) <= tiles.LEVELS:
+        middle, centre = (south + north) / 2, (west + east) / 2
+        up, right = latitude >= middle, longitude >= centre
+        places = [p for p in places if (p[0] >= middle) == up and (p[1] >= centre) == right]
+        south, north = (middle, north) if up else (south, middle)
+        west, east = (centre, east) if right else (west, centre)
+        name += str(2 * up + right)
+    return name
+
+
+def test_tiles_of_every_size_are_written_in_small_shares(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 10)
+    places = [(40 + k + i % 20 / 2**k, 116 + i % 7 / 2**k) for k in (1, 8, 9, 10, 11, 12, 20) for i in range(60)]
+    rows = [(y, x, i) for i, (y, x) in enumerate(places)]
+    points = spark.createDataFrame(rows, "latitude double, longitude double, second long").select(
+        "latitude", "longitude", F.timestamp_seconds("second").alias("datetime")
+    )
+    want = [_tile(y, x, places, 5) for y, x in places]
+    assert {len(t) for t in want} >= {15, 16, 17, 18, 21}
+    got = tiles.with_tiles(points, 5).orderBy("datetime").collect()
+    assert [r.tile for r in got] == want
+    path = str(tmp_path / "tiles")
+    tiles.write_tiles(points, path, 5)
+    written = spark.read.parquet(path)
+    assert [r.tile for r in written.orderBy("datetime").collect()] == want
+    assert written.select(F.input_file_name()).distinct().count() > 20
