@@ -34,6 +34,14 @@ def _largest_share(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def test_examples_are_computed_once(spark, capsys):
+    examples = modes.trip_examples(_archive(spark).trip_segments)
+    assert examples.count() == 3
+    capsys.readouterr()
+    examples.explain()
+    assert "Window" not in capsys.readouterr().out  # learning does not go back to the points
+
+
 def test_merges_replace_all_rows_of_a_user_without_a_folder_for_each(spark, tmp_path):
     a = _archive(spark, users=12)
     table = str(tmp_path / "daily")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tracksmith.functions.geo import speed_kmh
 from tracksmith.operators.segments import consecutive_pairs
 from tracksmith.operators.sequence import explode_ids
+from tracksmith.session import materialize
 
 FEATURES = [
     "km",
@@ -62,12 +63,14 @@ def movement_features(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def trip_examples(trip_segs: DataFrame) -> DataFrame:
-    """One row per trip with a segment: user, trip id, target mode and features."""
+    """One row per trip with a segment: user, trip id, target mode and features.
+
+    Computed here once: learning reads the examples many times, and each time would go back to the raw lines.
+    """
     feats = movement_features(trip_segs, ["user_id", "label", "first_id", "copies"])
     trips = explode_ids(feats, "first_id", "copies", "label_id")
-    return trips.select(
-        "user_id", "label_id", F.lower(F.trim(F.col("label"))).alias("label"), *FEATURES
-    )
+    examples = trips.select("user_id", "label_id", F.lower(F.trim(F.col("label"))).alias("label"), *FEATURES)
+    return materialize(trip_segs.sparkSession, examples)
 
 
 def split_users(examples: DataFrame, test_share: float = 0.25, seed: int = 7) -> DataFrame:
