@@ -34,6 +34,24 @@ def _largest_share(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+@pytest.mark.parametrize("name", ["late_points"])
+def test_steps_over_all_points_are_dealt_by_the_number_of_lines(spark, monkeypatch, capsys, name):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 10)
+    a = _archive(spark)
+    arrived = F.struct(F.lit(0).alias("file_time"), F.lit("f").alias("file"), F.unix_seconds("datetime").alias("row"))
+    build = {
+        "trajectory_summary": lambda: segments.trajectory_summary(a.points, tasks=a.tasks),
+        "label_coverage": lambda: trips.label_coverage(a.points, a.groups, tasks=a.tasks),
+        "labelled_points": lambda: a.labelled_points,
+        "late_points": lambda: jobs._prior_max_by_arrival(a.points.withColumn("_arrival", arrived), a.tasks),
+    }
+    result = build[name]()
+    assert result.count() == {"trajectory_summary": 1, "label_coverage": 1, "labelled_points": 57, "late_points": 864}[name]
+    capsys.readouterr()
+    result.explain()
+    assert ", 87), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_examples_are_computed_once(spark, capsys):
     examples = modes.trip_examples(_archive(spark).trip_segments)
     assert examples.count() == 3

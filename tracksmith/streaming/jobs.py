@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tracksmith.operators.quality import split_track_lines, valid_intervals
-from tracksmith.operators.sequence import prior_max_by_bins
+from tracksmith.operators.sequence import deal, prior_max_by_bins, task_count
 from tracksmith.sources.scan import scan_intervals
 from tracksmith.sources.tables import LABEL_LINE_SCHEMA, TRACK_LINE_SCHEMA, schema_of
 
@@ -191,14 +191,15 @@ def mode_catalogue_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_table(spark, out_dir, CATALOGUE_SCHEMA).groupBy("label").agg(F.min("first_seen").alias("first_seen"))
 
 
-def _prior_max_by_arrival(points: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
+def _prior_max_by_arrival(points: DataFrame, tasks: int | None, chunk_rows: int = 1 << 17) -> DataFrame:
     """Per row, the user's largest event time among rows that arrived earlier in the same batch.
 
     Arrival order is that of the files' modification times and names, then of the rows in a file
     (``_arrival``); the running maximum is split by chunks of rows so no task orders a whole user.
+    ``tasks`` share the points.
     """
     chunk = F.struct("_arrival.file_time", "_arrival.file", F.floor(F.col("_arrival.row") / chunk_rows).alias("chunk"))
-    seq = points.withColumn("_chunk", chunk)
+    seq = deal(points.withColumn("_chunk", chunk), tasks, "user_id", "_chunk")
     return prior_max_by_bins(seq, ["user_id"], "_chunk", ["_arrival"], "datetime", "prior_max").drop("_chunk")
 
 
@@ -214,7 +215,7 @@ def late_points(lines: DataFrame, late_dir: str, seen_dir: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         points = split_track_lines(batch, keep=["_arrival"])[0]
-        ranked = _prior_max_by_arrival(points)
+        ranked = _prior_max_by_arrival(points, task_count(batch))
         if batch_id > 0:
             seen = spark.read.schema(SEEN_SCHEMA).parquet(_batch_path(seen_dir, batch_id - 1))
             ranked = ranked.join(seen.withColumnRenamed("seen_until", "_seen_before"), "user_id", "left").withColumn(
