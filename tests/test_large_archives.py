@@ -34,7 +34,14 @@ def _largest_share(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("name", ["late_points"])
+def test_tasks_share_the_points_they_sort(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 10)
+    archive = _archive(spark)
+    assert archive.tasks == 87  # 864 lines
+    assert archive.pairs.count() == 863 and _largest_share(archive.pairs) < 100
+
+
+@pytest.mark.parametrize("name", ["trajectory_summary", "late_points"])
 def test_steps_over_all_points_are_dealt_by_the_number_of_lines(spark, monkeypatch, capsys, name):
     monkeypatch.setattr(sequence, "TASK_ROWS", 10)
     a = _archive(spark)

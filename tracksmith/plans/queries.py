@@ -134,7 +134,7 @@ def segment_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trajectory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _archive(spark, tables_dir)
-    return segments.trajectory_summary(a.points, a.bin_seconds)
+    return segments.trajectory_summary(a.points, a.bin_seconds, a.tasks)
 
 
 def tracking_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
