@@ -111,7 +111,9 @@ def mode_classifier(trip_segs: DataFrame, test_share: float = 0.25) -> DataFrame
     return model.transform(examples.where(F.col("is_test"))).select("user_id", "label_id", "label", "predicted")
 
 
-def unlabelled_mode_inference(unlabelled: DataFrame, trip_segs: DataFrame, max_gap_s: int = 300) -> DataFrame:
+def unlabelled_mode_inference(
+    unlabelled: DataFrame, trip_segs: DataFrame, max_gap_s: int = 300, tasks: int | None = None
+) -> DataFrame:
     """Guess the mode of valid points outside every labelled trip.
 
     The unlabelled points of each trajectory file are cut into pieces at
@@ -126,7 +128,7 @@ def unlabelled_mode_inference(unlabelled: DataFrame, trip_segs: DataFrame, max_g
     pieces = unlabelled.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_s), 1).otherwise(0)).withColumn(
         "piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    pairs = consecutive_pairs(pieces, ["user_id", "trajectory_id", "piece"], extra=())
+    pairs = consecutive_pairs(pieces, ["user_id", "trajectory_id", "piece"], extra=(), tasks=tasks)
     feats = movement_features(pairs, ["user_id", "trajectory_id", "piece"])
     guessed = model.transform(feats).select("user_id", "trajectory_id", "piece", F.col("predicted").alias("predicted_mode"))
     return pieces.join(guessed, ["user_id", "trajectory_id", "piece"], "left").select(

@@ -424,7 +424,7 @@ def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unlabelled_mode_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _archive(spark, tables_dir)
     unlabelled = trips.unlabelled_points(a.points, a.intervals, a.bin_seconds)
-    return modes.unlabelled_mode_inference(unlabelled, a.trip_segments)
+    return modes.unlabelled_mode_inference(unlabelled, a.trip_segments, tasks=a.tasks)
 
 
 # The pipeline's individual steps, each exposed over the whole tables.
