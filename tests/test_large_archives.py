@@ -41,7 +41,7 @@ def test_tasks_share_the_points_they_sort(spark, monkeypatch):
     assert archive.pairs.count() == 863 and _largest_share(archive.pairs) < 100
 
 
-@pytest.mark.parametrize("name", ["trajectory_summary", "labelled_points", "late_points"])
+@pytest.mark.parametrize("name", ["trajectory_summary", "label_coverage", "labelled_points", "late_points"])
 def test_steps_over_all_points_are_dealt_by_the_number_of_lines(spark, monkeypatch, capsys, name):
     monkeypatch.setattr(sequence, "TASK_ROWS", 10)
     a = _archive(spark)

@@ -102,7 +102,7 @@ def unlabelled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _archive(spark, tables_dir)
-    return trips.label_coverage(a.points, a.groups, a.bin_seconds)
+    return trips.label_coverage(a.points, a.groups, a.bin_seconds, a.tasks)
 
 
 def inverted_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
