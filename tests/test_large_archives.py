@@ -108,3 +108,17 @@ def test_tiles_of_every_size_are_written_in_small_shares(spark, monkeypatch, tmp
     written = spark.read.parquet(path)
     assert [r.tile for r in written.orderBy("datetime").collect()] == want
     assert written.select(F.input_file_name()).distinct().count() > 20
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_summary",
+    ],
+)
+def test_reports_deal_the_points_by_the_number_of_lines(spark, monkeypatch, capsys, name):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 10)
+    archive = _archive(spark)
+    monkeypatch.setattr(queries, "_archive", lambda *_: archive)
+    getattr(queries, name)(spark, "").explain()
+    assert ", 87), REPARTITION_BY_NUM" in capsys.readouterr().out
