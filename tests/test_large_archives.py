@@ -124,3 +124,9 @@ def test_reports_deal_the_points_by_the_number_of_lines(spark, monkeypatch, caps
     monkeypatch.setattr(queries, "_archive", lambda *_: archive)
     getattr(queries, name)(spark, "").explain()
     assert ", 87), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_reports_keep_their_order_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    users = [r.user_id for r in _archive(spark, users=12).daily_statistics().collect()]
+    assert users == [f"{u:03}" for u in range(12)]
