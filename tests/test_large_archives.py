@@ -121,6 +121,7 @@ def test_tiles_of_every_size_are_written_in_small_shares(spark, monkeypatch, tmp
         "distance_rollup",
         "trip_totals",
         "journeys",
+        "longest_trips",
     ],
 )
 def test_reports_deal_the_points_by_the_number_of_lines(spark, monkeypatch, capsys, name):
