@@ -18,13 +18,13 @@ from tracksmith.streaming import jobs
 
 
 def _archive(spark, users=1):
-    """Three days of fixes of each user, one every five minutes, and a walk on each of these days."""
+    """Three days of fixes of each user, one every five minutes, and a trip on each of these days."""
     points = [
         point_line(track_path(f"{u:03}", "1"), 40 + d / 10 + h / 100 + m / 10000, 116 + u, f"2020-01-0{d}", f"{h:02}:{m:02}:00")
         for u in range(users) for d in (1, 2, 3) for h in range(24) for m in range(0, 60, 5)
     ]
     labels = [
-        label_line(label_path(f"{u:03}"), f"2020/01/0{d} 08:00:00", f"2020/01/0{d} 09:30:00", "walk")
+        label_line(label_path(f"{u:03}"), f"2020/01/0{d} 08:00:00", f"2020/01/0{d} 09:30:00", ["walk", "bus"][u % 2])
         for u in range(users) for d in (1, 2, 3)
     ]
     return TrackArchive(spark.createDataFrame(points, TRACK_LINE_SCHEMA), spark.createDataFrame(labels, LABEL_LINE_SCHEMA))
@@ -60,10 +60,10 @@ def test_steps_over_all_points_are_dealt_by_the_number_of_lines(spark, monkeypat
 
 
 def test_examples_are_computed_once(spark, capsys):
-    examples = modes.trip_examples(_archive(spark).trip_segments)
-    assert examples.count() == 3
+    predicted = modes.mode_classifier(_archive(spark, users=8).trip_segments)
+    assert predicted.count() in (6, 9)
     capsys.readouterr()
-    examples.explain()
+    predicted.explain()
     assert "Window" not in capsys.readouterr().out  # learning does not go back to the points
 
 

@@ -65,12 +65,13 @@ def movement_features(pairs: DataFrame, keys: list[str]) -> DataFrame:
 def trip_examples(trip_segs: DataFrame) -> DataFrame:
     """One row per trip with a segment: user, trip id, target mode and features.
 
-    Computed here once: learning reads the examples many times, and each time would go back to the raw lines.
+    Learning reads the examples many times, so store them first.
     """
     feats = movement_features(trip_segs, ["user_id", "label", "first_id", "copies"])
     trips = explode_ids(feats, "first_id", "copies", "label_id")
-    examples = trips.select("user_id", "label_id", F.lower(F.trim(F.col("label"))).alias("label"), *FEATURES)
-    return materialize(trip_segs.sparkSession, examples)
+    return trips.select(
+        "user_id", "label_id", F.lower(F.trim(F.col("label"))).alias("label"), *FEATURES
+    )
 
 
 def split_users(examples: DataFrame, test_share: float = 0.25, seed: int = 7) -> DataFrame:
@@ -106,7 +107,7 @@ def fit_mode_model(train: DataFrame, trees: int = 60, depth: int = 8, seed: int
 
 def mode_classifier(trip_segs: DataFrame, test_share: float = 0.25) -> DataFrame:
     """Predicted mode for every trip of the held-out users: user, trip id, true label, predicted label."""
-    examples = split_users(trip_examples(trip_segs), test_share)
+    examples = materialize(trip_segs.sparkSession, split_users(trip_examples(trip_segs), test_share))
     model = fit_mode_model(examples.where(~F.col("is_test")))
     return model.transform(examples.where(F.col("is_test"))).select("user_id", "label_id", "label", "predicted")
 
@@ -122,7 +123,7 @@ def unlabelled_mode_inference(
     point gets its piece's predicted mode (pieces without a moving pair get
     none).
     """
-    model = fit_mode_model(trip_examples(trip_segs))
+    model = fit_mode_model(materialize(trip_segs.sparkSession, trip_examples(trip_segs)))
     w = Window.partitionBy("user_id", "trajectory_id").orderBy("datetime")
     gap = F.unix_seconds("datetime") - F.unix_seconds(F.lag("datetime").over(w))
     pieces = unlabelled.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_s), 1).otherwise(0)).withColumn(
