@@ -128,6 +128,15 @@ def test_byte_level_ids_equal_the_library():
     assert encode(texts) == [e.ids for e in known.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_archived_ids_need_no_lists():
+    """Ids reach the archive as packed integers, also those of texts with the name of a special token."""
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = [t or "" for t in odd_texts()] + ["one <|endoftext|> two", "  spaces \n\n and lines"]
+    lists = token_archive.byte_level_encoder(definition)(texts)
+    assert token_archive.packed_encoder(definition)(texts) == [np.array(ids, "<u4").tobytes() for ids in lists]
+
+
 def test_lexicon_finds_its_words_only():
     entries = {w: [i, i + 1][: 1 + i % 2] for i, w in enumerate([*VOCABULARY, "k", "kana", "é"])}
     lexicon = Lexicon(compile_lexicon(entries))

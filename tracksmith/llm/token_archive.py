@@ -42,42 +42,50 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-def byte_level_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+def packed_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """Encode texts as the tokenizers library does with the byte-level vocabulary ``definition`` (JSON).
 
-    Where ids follow the order of merges, as in all vocabularies trained that way, the vocabulary also serves as
-    ranks for the tiktoken library, which is several times faster.  Texts that hold the name of a special
-    token go to the tokenizers library.
+    The ids of a text are little-endian 32-bit integers.  Where ids follow the order of merges, as in all
+    vocabularies trained that way, the vocabulary also serves as ranks for the tiktoken library, which is
+    several times faster.  Texts that hold the name of a special token go to the tokenizers library.
     """
     parsed, tokenizer = json.loads(definition), cache(lambda: load_tokenizer(definition))
 
-    def by_library(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer().encode_batch_fast(texts, add_special_tokens=False)]
+    def by_library(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer().encode_batch_fast(texts, add_special_tokens=False)]
 
-    names = [token["content"] for token in parsed["added_tokens"]]
-    vocabulary = {word: i for word, i in parsed["model"]["vocab"].items() if word not in names}
+    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    vocabulary = {word: i for word, i in parsed["model"]["vocab"].items() if word not in special}
     merges = ("".join(m if isinstance(m, list) else m.split(" ")) for m in parsed["model"]["merges"])
     if any(a >= b for a, b in pairwise(vocabulary[word] for word in merges)):
         return by_library
     others = [b for b in range(256) if b not in _PRINTED]
     byte_of = {chr(b): b for b in _PRINTED} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(map(byte_of.__getitem__, word)): i for word, i in vocabulary.items()}
-    fast = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def run(texts: list[str]) -> list[list[int]]:
-        return [by_library([t])[0] if any(n in t for n in names) else fast.encode_ordinary(t) for t in texts]
+    def run(texts: list[str]) -> list[bytes]:
+        return [
+            by_library([t])[0] if any(n in t for n in special) else fast.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes()
+            for t in texts
+        ]
 
     return run
 
 
+def byte_level_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    """``packed_encoder`` with the ids of a text as a list."""
+    encode = packed_encoder(definition)
+    return lambda texts: [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)]
+
+
 def _encode_documents(definition, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoder(definition.value)
+        encode, end = packed_encoder(definition.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                ids = encode([t or "" for t in rows.column(1).to_pylist()])
-                packed = [np.array([*x, end_id], "<u4").tobytes() for x in ids]
+                packed = [ids + end for ids in encode([t or "" for t in rows.column(1).to_pylist()])]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     return run
@@ -86,7 +94,8 @@ def _encode_documents(definition, end_id: int) -> Callable:
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0).to_pylist():
+        for at in range(0, batch.num_rows, 500):
+            ids = b"".join(batch.column(0).slice(at, 500).to_pylist())
             counts = np.bincount(np.frombuffer(ids, "<u4"))
             if len(counts) > len(totals):
                 totals = np.concatenate([totals, np.zeros(len(counts) - len(totals), np.int64)])
