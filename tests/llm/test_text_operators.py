@@ -7,6 +7,7 @@ import os
 import random
 import re
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tracksmith.llm.fertility import quality_rules
 from tracksmith.llm.lexicon import Lexicon, compile_lexicon, decode_ids, encode_with_lexicon
 from tracksmith.llm.licences import LICENCE_TEXTS, find_licences
 from tracksmith.llm.ngram_join import ngram_jaccard_groups
-from tracksmith.llm.passages import _common_shingles, _words, repeated_passages
+from tracksmith.llm.passages import _common_shingles, _words, common_entries, repeated_passages
 from tracksmith.llm.pseudonyms import permuted_digits, pseudonymise
 from tracksmith.llm.storage import stored
 from tracksmith.llm.token_archive import code_lengths, read_token_archive, write_token_archive
@@ -221,6 +222,25 @@ def test_common_shingles_are_counted_in_all_texts(spark):
     assert np.unpackbits(np.frombuffer(common, np.uint8)).sum() == 16  # of the notice in 97 texts, not of that in 96
 
 
+def test_common_shingles_stay_common_in_a_fuller_table():
+    table = np.full(4096, 100)
+    table[[7, 9]] = 250, 190
+    assert np.flatnonzero(common_entries(table)).tolist() == [7]
+
+
+def test_stored_tables_leave_no_shuffled_rows(spark):
+    def shuffled() -> int:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return sum(blocks.apply(i).isShuffle() for i in range(blocks.size()))
+
+    before = shuffled()
+    kept = [stored(spark, spark.range(1000).repartition(7, "id"), "numbers") for _ in range(3)]
+    until = time.monotonic() + 20
+    while shuffled() > before and time.monotonic() < until:  # files are removed in the background
+        time.sleep(0.1)
+    assert shuffled() <= before and [k.count() for k in kept] == [1000] * 3
+
+
 def test_passage_joins_collect_no_side_for_a_broadcast(spark, monkeypatch, capsys):
     def shown(spark, df, *args):
         df.explain()

@@ -31,7 +31,7 @@ BUFFER = 200_000  # rows that a task holds or hands on at once
 FUNCTIONS = 8  # hash functions; two have to agree on a passage, and all do on exact repeats
 CHUNK_WORDS = 200_000  # words whose windows are found at once; a longer text is a chunk of its own
 COMMON_BITS, COMMON_SLICES = 22, 64  # shingles are counted by so many bits of their hash, in so many parts of the table
-COMMON_COUNT, COMMON_EXCESS = 96, 8  # common: more often than this, and so many times the mean of the table
+COMMON_COUNT = 96  # common: more often than this above the mean of the table
 GROWTH = 8  # how much further each turn goes through the documents of a shingle
 
 _FACTORS = np.random.Generator(np.random.PCG64(46)).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,17 +64,16 @@ def compact_windows(shingles: np.ndarray, first: np.ndarray, last: np.ndarray, l
     place = least[np.concatenate([[True], least[1:] != least[:-1]])] if len(least) else least
     own, text = value[place], np.searchsorted(first, place, "right") - 1
     # The nearest smaller value on either side is a kept node too, since what lies below it is longer.
-    bounds = []
+    # Number -1 stands for the edge of a text, which is smaller than all nodes.
+    values, bounds = np.append(own, np.iinfo(np.int64).min), []
     for step, edge in ((-1, first[text] - 1), (1, first[text + 1])):
         near = np.arange(len(place)) + step
-        while True:
-            at = np.clip(near, 0, max(len(place) - 1, 0))
-            lost = (near >= 0) & (near < len(place)) & (text[at] == text) & (own[at] > own)
-            if not lost.any():
-                break
-            near = np.where(lost, near[at], near)  # all between a node and its bound so far are greater than it
-        held = (near >= 0) & (near < len(place)) & (text[at] == text)
-        bounds.append(np.where(held, place[at], edge))
+        near[np.append(text, -1)[np.minimum(near, len(place))] != text] = -1
+        left = np.flatnonzero(values[near] > own)
+        while len(left):
+            near[left] = near[near[left]]  # all between a node and its bound so far are greater than it
+            left = left[values[near[left]] > own[left]]
+        bounds.append(np.where(near >= 0, place[near], edge))
     return keys[place], place, bounds[0] + 1, bounds[1]
 
 
@@ -170,7 +169,9 @@ def _agreeing(length: int) -> Callable:
             apart = place[step:] - place[:-step]
             near = (pair[step:] == pair[:-step]) & (apart < length)
             found = near & (key[step:] != key[:-step]) & (apart <= ahead[:-step]) & (apart <= back[step:])
-            agreed.append(np.unique(np.stack([doc[step:][found], other[step:][found]], 1), axis=0))
+            at = np.flatnonzero(found) + step
+            at = at[np.diff(pair[at], prepend=-1) > 0]  # once a pair
+            agreed.append((np.minimum(doc[at], other[at]), np.maximum(doc[at], other[at])))
             # Pairs are done with when they agree or have no windows near enough.
             open_pairs = np.zeros(pair[-1] + 1, bool)
             open_pairs[pair[step:][near]] = True
@@ -178,8 +179,8 @@ def _agreeing(length: int) -> Callable:
             left = open_pairs[pair]
             doc, other, key, place, back, ahead, pair = (x[left] for x in (doc, other, key, place, back, ahead, pair))
             step += 1
-        pairs = np.unique(np.sort(np.concatenate([*agreed, np.zeros((0, 2), np.int64)]), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["doc", "other"])
+        for pairs in agreed:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["doc", "other"])
 
     return run
 
@@ -237,6 +238,16 @@ def _shingles_of(words: bytes) -> np.ndarray:
     return rolled
 
 
+def _shingle_names(words: bytes) -> np.ndarray:
+    """A number for each shingle that only tells it from others, for less work than a hash with an even spread."""
+    hashes = np.frombuffer(words, np.uint16).astype(np.uint64)
+    n = max(0, len(hashes) - SHINGLE + 1)
+    named = hashes[:n]
+    for k in range(1, SHINGLE):
+        named = named * _FACTORS[0] + hashes[k : k + n]
+    return named
+
+
 def _places_in(own: np.ndarray, other: np.ndarray, least: int) -> np.ndarray:
     """The places of ``own`` whose shingle is in ``other``, or none when there are fewer than ``least``.
 
@@ -292,9 +303,10 @@ def _compare(length: int, percent: int) -> Callable:
             held, held_shingles = None, None  # rows with the same other document often follow each other
             for doc, other, own, others in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if other != held:
-                    held, held_shingles = other, _shingles_of(others)
-                found = common_passages(_shingles_of(own), held_shingles, length, percent)
-                for x, y, stretches in ((doc, other, found[0]), (other, doc, found[1])):
+                    held, held_shingles = other, _shingle_names(others)
+                sides = sorted([(doc, _shingle_names(own)), (other, held_shingles)], key=lambda side: side[0])
+                found = common_passages(sides[0][1], sides[1][1], length, percent)
+                for x, y, stretches in ((sides[0][0], sides[1][0], found[0]), (sides[1][0], sides[0][0], found[1])):
                     out += [(x, start, end + SHINGLE - 1, y) for start, end in stretches]
             columns = list(zip(*out, strict=True)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
@@ -344,6 +356,15 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["part", "counts"])
 
 
+def common_entries(table: np.ndarray) -> np.ndarray:
+    """Which counts are those of common shingles.
+
+    Rare shingles add about the mean to every count.  Beyond that, what is common does not rise with the number of
+    texts, since a shingle that comes first in many documents makes pairs of them all.
+    """
+    return table > COMMON_COUNT + table.mean()
+
+
 def _common_shingles(texts: DataFrame) -> bytes:
     """A bit for each hash prefix that far more shingles of all texts have than most others.
 
@@ -353,7 +374,7 @@ def _common_shingles(texts: DataFrame) -> bytes:
     table = np.zeros((COMMON_SLICES, (1 << COMMON_BITS) // COMMON_SLICES), np.int64)
     for part, counts in counted.mapInArrow(_add_counts, "part int, counts binary").toLocalIterator():
         table[part] = np.frombuffer(counts, np.int64)
-    return np.packbits(table.ravel() > max(COMMON_COUNT, COMMON_EXCESS * table.mean())).tobytes()
+    return np.packbits(common_entries(table.ravel())).tobytes()
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0.75) -> DataFrame:
@@ -371,6 +392,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(2 * spark.sparkContext.defaultParallelism, int(letters) // BLOCK_LETTERS + 1)
     texts = stored(spark, docs.mapInArrow(_words, "doc long, words binary"), "passage_words")
+    sizes = texts.groupBy("doc").agg(F.max(F.length("words")).alias("size"))
     common = spark.sparkContext.broadcast(_common_shingles(texts))
     dealt = texts.mapInArrow(_deal(common, length, blocks), "block int, keys binary, docs binary, places binary, reaches binary")
     members = stored(spark, dealt.repartition(blocks, "block").mapInArrow(_members, _MEMBER), "passage_windows", "zstd")
@@ -383,7 +405,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
         wanted = pairs.select(F.explode(F.array("doc", "other")).alias("doc")).distinct()
         own = texts.join(wanted.hint("merge"), "doc", "left_semi")
         others = own.select(F.col("doc").alias("other"), F.col("words").alias("other_words"))
-        both = pairs.join(own.hint("merge"), "doc").join(others.hint("merge"), "other").select("doc", "other", "words", "other_words")
+        # The shorter text of a pair is sent to the longer one.
+        sized = pairs.join(sizes.hint("merge"), "doc").join(sizes.toDF("other", "other_size").hint("merge"), "other")
+        is_shorter = F.col("size") <= F.col("other_size")
+        sent = sized.select(F.when(is_shorter, F.col("doc")).otherwise(F.col("other")).alias("doc"), F.when(is_shorter, F.col("other")).otherwise(F.col("doc")).alias("other"))
+        both = sent.join(own.hint("merge"), "doc").join(others.hint("merge"), "other").select("doc", "other", "words", "other_words")
         found = both.mapInArrow(_compare(length, percent), "doc_id long, start_word long, end_word long, like_doc long")
         return stored(spark, found, "passages"), pairs if before is None else pairs.union(before)
 
